@@ -81,8 +81,8 @@ def histogram(df: DataFrame, x: str, start: float, stop: float, width: float,
     bins = bin_table(spark, start, stop, width)
     if by:
         groups = df.select(*by).distinct()
-        grid = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(n))).cast("bigint").alias("bin"))
-        grid = grid.join(F.broadcast(bins), "bin")
+        grid = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_i"))
+        grid = grid.join(F.broadcast(bins), F.col("_i").cast("bigint") == F.col("bin")).drop("_i")
     else:
         grid = bins
     out = grid.join(counted, [*by, "bin"], "left")
