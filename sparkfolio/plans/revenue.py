@@ -8,6 +8,8 @@ once.  Money is summed as decimals and only the final shares are doubles.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def revenue_segments(actors: DataFrame, fraction: float = 0.2, descending: bool
     '20%' for the first ``floor(fraction * n)`` positions, '80%' for the rest."""
     n = actors.agg(F.count(F.lit(1))).scalar()
     ranked = global_positions(actors.select("actor_id", "actor_payload"), _revenue_order(descending))
-    cut = F.floor(F.lit(float(fraction)) * n)
+    cut = F.floor(F.lit(Decimal(str(fraction))) * n)
     segment = F.when(F.col("position") <= cut, F.lit("20%")).otherwise(F.lit("80%"))
     return ranked.select("actor_id", "actor_payload", "position", segment.alias("segment"))
 
