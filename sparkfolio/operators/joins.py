@@ -37,7 +37,7 @@ def as_of(history: DataFrame, key: Sequence[str], end_col: str, date) -> DataFra
     Aggregates the least end per key, then joins back on (key, end)."""
     after = history.where(F.col(end_col) > date)
     first_end = after.groupBy(*key).agg(F.min(end_col).alias(end_col))
-    return after.join(first_end, [*key, end_col], "left_semi")
+    return after.join(first_end, [*key, end_col], "left_semi").select(*history.columns)
 
 
 def groups_covering(df: DataFrame, group: Sequence[str], item: str,
