@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfolio.session import ensure_checkpoint_dir
+
 
 def _sort_col(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
@@ -32,12 +34,19 @@ def global_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str]
     to be deterministic.  Rows are range-partitioned on
     ``(partition_by, order)``; Spark samples the composite key to choose the
     range bounds, so a value that repeats in a large share of the rows is
-    still spread over many ranges by the tie-breaking key.
+    still spread over many ranges by the tie-breaking key.  The ranged rows
+    are checkpointed once (one extra write of the input), which also cuts the
+    lineage for the two passes that follow.
     """
     spark = df.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(k).asc() for k in partition_by] + [_sort_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    # The range bounds come from sampling; the row numbers and the range sizes
+    # below must see the same bounds, so the ranged rows are materialised once
+    # in the reliable checkpoint folder and both passes read them.
+    ensure_checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+                .checkpoint(eager=True))
 
     local = Window.partitionBy("_range", *partition_by).orderBy(*[_sort_col(c) for c in order])
     numbered = ranged.withColumn("_local_pos", F.row_number().over(local))

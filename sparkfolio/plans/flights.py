@@ -48,9 +48,11 @@ def clean_flights(flight: DataFrame, exclude_year: int = 2020, threshold: float
     ``dep_delay_new`` renamed ``dep_delay`` (NaN as NULL), ``is_delayed`` = 1
     when the delay exceeds ``threshold`` minutes and ``is_weekend`` = 1 on
     Saturday and Sunday."""
-    f = conform(flight, schemas.FLIGHT)
-    f = f.where((F.col("year") != F.lit(exclude_year)) & (F.col("cancelled") == F.lit(0.0)))
-    f = f.withColumnRenamed("dep_delay_new", "dep_delay")
+    # Filter the stored columns first so the predicates reach the Parquet
+    # reader; NaN never equals 0, so this agrees with filtering after NaN
+    # becomes NULL.
+    kept = flight.where((F.col("year") != F.lit(exclude_year)) & (F.col("cancelled") == F.lit(0.0)))
+    f = conform(kept, schemas.FLIGHT).withColumnRenamed("dep_delay_new", "dep_delay")
     return (f.withColumn("is_delayed", F.when(F.col("dep_delay") > F.lit(float(threshold)), 1)
                          .otherwise(0).cast("int"))
              .withColumn("is_weekend", F.when(F.col("day_of_week") > 5, 1).otherwise(0).cast("int")))

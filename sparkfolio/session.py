@@ -80,3 +80,16 @@ def source_tag(*paths: str) -> str:
     digest = hashlib.sha1("\n".join(os.path.abspath(p) if "://" not in p else p
                                     for p in paths).encode()).hexdigest()
     return digest[:12]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder: the one in
+    ``spark.checkpoint.dir`` or, in a local session without one, a folder
+    under the working folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get(_CHECKPOINT_KEY, None)
+    sc.setCheckpointDir(configured or work_dir(spark, "checkpoints"))
+    return sc.getCheckpointDir()
