@@ -105,7 +105,10 @@ def stream_flight_load(spark: SparkSession, folder: str, root: str,
                    .option("checkpointLocation", f"{root}/checkpoint")
                    .partitionBy("year", "month").trigger(availableNow=True).start(target))
     _run_to_end(query)
-    stored = _read_or_empty(spark, target, schemas.FLIGHT)
+    try:
+        stored = spark.read.schema(schemas.struct(schemas.FLIGHT)).parquet(target)
+    except AnalysisException:
+        stored = spark.createDataFrame([], schemas.struct(schemas.FLIGHT))
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
 
