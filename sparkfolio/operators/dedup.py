@@ -44,15 +44,25 @@ def copies(df: DataFrame, id_col: str = "id", first_name: str = "first_id") -> D
     Two rows are copies when all other columns are equal, NULL matching NULL
     and NaN matching NaN.  One output row per row with a smaller-id copy:
     its id and the smallest id among its copies.
+
+    Only one full-width shuffle touches the whole table.  A 64-bit hash of
+    the compared columns is counted first (8 bytes per row, combined on the
+    map side); rows whose hash repeats are the only candidates, and the
+    exact comparison (grouping by every column, then joining back) runs on
+    those alone.  A hash collision only adds candidates, never results.
     """
     rest = [c for c in df.columns if c != id_col]
-    groups = (df.groupBy(*rest)
-                .agg(F.min(id_col).alias(first_name), F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).drop("_n"))
-    cond = [df[c].eqNullSafe(groups[c]) for c in rest]
-    joined = df.join(groups, cond, "inner")
-    return (joined.where(df[id_col] > groups[first_name])
-                  .select(df[id_col].alias(id_col), groups[first_name]))
+    hashed = df.withColumn("_h", F.xxhash64(*rest))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    groups = (candidates.groupBy("_h", *rest)
+                        .agg(F.min(id_col).alias(first_name), F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > 1).drop("_n"))
+    cond = [candidates["_h"] == groups["_h"]] + [candidates[c].eqNullSafe(groups[c]) for c in rest]
+    joined = candidates.join(groups, cond, "inner")
+    return (joined.where(candidates[id_col] > groups[first_name])
+                  .select(candidates[id_col].alias(id_col), groups[first_name]))
 
 
 def identical_within(df: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ("id",),

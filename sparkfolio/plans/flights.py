@@ -23,7 +23,7 @@ from sparkfolio.functions.dates import date_from_parts, parse_date
 from sparkfolio.functions.numeric import fahrenheit_to_celsius, rate
 from sparkfolio.operators.binning import bin_table, left_closed_bin, right_closed_bin
 from sparkfolio.operators.dedup import copies, identical_within, repeated_keys, require_unique
-from sparkfolio.operators.joins import role_join
+from sparkfolio.operators.joins import broadcast_if_small, role_join
 from sparkfolio.operators.ranking import top_k
 from sparkfolio.operators.rates import rate_by, rate_by_bins
 from sparkfolio.operators.sampling import sample_rows
@@ -195,8 +195,10 @@ def aircraft_latest_year(aircraft: DataFrame) -> DataFrame:
 def with_aircraft(base: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Each flight with the newest known manufacture year of its tail number.
     The lookup has one row per tail, so the row count is unchanged; tail
-    numbers match exactly and NULL matches nothing."""
-    latest = aircraft_latest_year(aircraft)
+    numbers match exactly and NULL matches nothing.  The lookup is broadcast
+    when the register is proven small; otherwise this is a shuffle join, and
+    flights without a tail number are spread by adaptive skew handling."""
+    latest = broadcast_if_small(aircraft_latest_year(aircraft), bound=aircraft)
     return base.join(latest, "tail_num", "left").select(*base.columns, "manufacture_year")
 
 
@@ -253,9 +255,10 @@ AIRPORT_ROLES = {"origin": "origin_airport_id", "dest": "dest_airport_id"}
 
 def with_airports(base: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each flight with the names and cities of both airports.  Fails when the
-    dimension repeats an id, rather than multiplying flights."""
+    dimension repeats an id, rather than multiplying flights.  The dimension
+    is broadcast when it is proven small, so the flights are not shuffled."""
     require_unique(dimension, ["origin_airport_id"], "airport dimension")
-    return role_join(base, dimension, "origin_airport_id", AIRPORT_ROLES,
+    return role_join(base, broadcast_if_small(dimension), "origin_airport_id", AIRPORT_ROLES,
                      {"display_airport_name": "airport_name", "origin_city_name": "city_name"})
 
 
@@ -324,9 +327,10 @@ def weather_key_repeats(airport_weather: DataFrame) -> DataFrame:
 def with_weather(base: DataFrame, airport_weather: DataFrame) -> DataFrame:
     """Each flight with its origin's weather on the flight date.  A repeated
     weather row repeats the flight; a flight without weather appears once
-    with NULL weather."""
-    w = airport_weather.select(F.col("origin_airport_id").alias("_w_origin"),
-                               F.col("date"), "station", *WEATHER_MEASURES)
+    with NULL weather.  Daily weather is bounded by airports times days, so
+    after a size check it is broadcast and the flights are not shuffled."""
+    w = broadcast_if_small(airport_weather.select(
+        F.col("origin_airport_id").alias("_w_origin"), F.col("date"), "station", *WEATHER_MEASURES))
     f = base.withColumn("_flight_date", date_from_parts("year", "month", "day_of_month"))
     joined = f.join(w, (f["_flight_date"] == w["date"])
                     & (f["origin_airport_id"] == w["_w_origin"]), "left")

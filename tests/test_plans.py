@@ -61,5 +61,5 @@ def test_rates_aggregate_partially_before_the_shuffle(spark, sf001):
 
 def test_copies_aggregate_before_joining_back(spark, sf001):
     plan = flights.run_flight_redeliveries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min(id" in plan
+    assert "partial_min(id" in plan and "xxhash64" in plan
     assert "Window" not in plan
