@@ -9,9 +9,11 @@ choose a private folder ourselves.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -93,3 +95,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get(_CHECKPOINT_KEY, None)
     sc.setCheckpointDir(configured or work_dir(spark, "checkpoints"))
     return sc.getCheckpointDir()
+
+
+def run_id() -> str:
+    """A new, sortable identifier for one run's output folder."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"

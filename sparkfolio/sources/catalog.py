@@ -1,7 +1,9 @@
 """Catalog tables and views.
 
-Tables are written as Parquet at an explicit location and registered in the
-session catalog, so a rerun replaces both the files and the entry.
+Tables are written as Parquet under an explicit location and registered in
+the session catalog.  Each write goes to a new version folder and the
+catalog entry is pointed at it, so a rerun replaces what readers of the
+table see without deleting any earlier files.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfolio.session import run_id
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -23,12 +27,15 @@ def create_namespace(spark: SparkSession, database: str, location: str | None =
 
 def replace_table(df: DataFrame, name: str, path: str,
                   partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as table ``name`` stored at ``path``, replacing an earlier
-    version, and return the table as read back."""
+    """Write ``df`` as a new version under ``path`` and make table ``name``
+    read that version; return the table as read back."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    version = f"{path.rstrip('/')}/v={run_id()}"
+    writer = df.write.format("parquet").option("path", version)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    # The table is external (it has an explicit path), so dropping the old
+    # entry removes only metadata.
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     writer.saveAsTable(name)
     return spark.table(name)

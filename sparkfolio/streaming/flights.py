@@ -4,7 +4,8 @@ Flight records may arrive in any split and order, late rows included, and
 re-delivered copies count as rows, so no watermark is set and nothing is
 dropped.  Aggregating jobs keep one small state row per key (a month or a
 date) in the checkpoint and write the whole current result on every
-micro-batch, which makes each batch's write idempotent.  Restarting from the
+micro-batch into that batch's own folder, so a retried batch rewrites only
+its own output and readers take the latest batch.  Restarting from the
 checkpoint resumes after the last committed batch.
 """
 
@@ -23,24 +24,28 @@ from sparkfolio.streaming.sources import table_stream
 
 
 def _snapshot_writer(path: str):
+    """Write each micro-batch's full result into its own ``batch=N`` folder.
+    Only a retry of the same batch writes that folder again."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
+def _latest_snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The result written by the last committed micro-batch."""
+    try:
+        snaps = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], ddl)
+    return snaps.where(F.col("batch") == snaps.agg(F.max("batch")).scalar()).drop("batch")
+
+
 def _run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
-
-
 def monthly_delay_counts(stream: DataFrame, exclude_year: int = 2020,
                          threshold: float = 15) -> DataFrame:
     """Streaming counts per month of clean flights and delayed ones."""
@@ -78,7 +83,7 @@ def stream_delay_by_month(spark: SparkSession, folder: str, root: str,
     counts = monthly_delay_counts(table_stream(spark, folder, "flight", max_files_per_trigger))
     _run_to_end(maintain_counts(counts, f"{root}/result", f"{root}/checkpoint",
                                 "delay_by_month_" + source_tag(folder)))
-    res = _read_or_empty(spark, f"{root}/result", "month bigint, flights bigint, delayed bigint")
+    res = _latest_snapshot(spark, f"{root}/result", "month bigint, flights bigint, delayed bigint")
     return res.select("month", "flights", "delayed", rate("delayed", "flights").alias("delay_rate"))
 
 
@@ -89,7 +94,7 @@ def stream_daily_reliability(spark: SparkSession, folder: str, root: str,
     counts = daily_delay_counts(table_stream(spark, folder, "flight", max_files_per_trigger))
     _run_to_end(maintain_counts(counts, f"{root}/result", f"{root}/checkpoint",
                                 "daily_reliability_" + source_tag(folder)))
-    res = _read_or_empty(spark, f"{root}/result", "date date, flights bigint, delayed bigint")
+    res = _latest_snapshot(spark, f"{root}/result", "date date, flights bigint, delayed bigint")
     return res.select("date", percent_half_up("delayed", "flights").alias("reliability"))
 
 
