@@ -117,14 +117,19 @@ def stream_flight_load(spark: SparkSession, folder: str, root: str,
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
 
+# The checkpoint and the per-batch results of a stream live under one root
+# and must share one layout; the layout name is part of the root.
+_SNAPSHOT_LAYOUT = "batch-snapshots"
+
+
 def run_stream_delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_delay_by_month(spark, folder,
-                                 work_dir(spark, "streams", "delay_by_month", source_tag(folder)))
+    return stream_delay_by_month(spark, folder, work_dir(
+        spark, "streams", "delay_by_month", _SNAPSHOT_LAYOUT, source_tag(folder)))
 
 
 def run_stream_daily_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_daily_reliability(spark, folder,
-                                    work_dir(spark, "streams", "daily_reliability", source_tag(folder)))
+    return stream_daily_reliability(spark, folder, work_dir(
+        spark, "streams", "daily_reliability", _SNAPSHOT_LAYOUT, source_tag(folder)))
 
 
 def run_stream_flight_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_percent_half_up_and_rate_one_of_eight(spark):
     assert (row.pct, row.r) == (13, 0.12)
 
 
-def test_percent_half_up_reference_counts(spark):
+def test_percent_half_up_known_counts(spark):
     df = spark.createDataFrame([(307, 348), (299, 334), (0, 0), (1, 2)], "a long, b long")
     got = [r.p for r in df.select(percent_half_up("a", "b").alias("p")).collect()]
     assert got == [88, 90, None, 50]
@@ -132,7 +132,7 @@ def test_left_closed_bin_outside_is_null(spark):
     assert got == [None, 10, None]
 
 
-def test_describe_reference_case(spark):
+def test_describe_worked_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = describe(df, "x").first()
     assert r["count"] == 4 and r.mean == 4.25 and r.std == 4.03

@@ -30,7 +30,7 @@ def _cases():
 CASES = _cases()
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_statement_has_a_job():
     assert len(CASES) >= 58
 
 
