@@ -19,17 +19,18 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(lookup: DataFrame, bound: DataFrame | None = None,
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                       max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """``lookup`` marked for broadcast when it is proven small, else unchanged.
 
-    The proof is an exact row count of ``bound`` (a table known to have at
-    least as many rows as ``lookup``, such as the list a dimension is built
-    from) or of ``lookup`` itself.  Beyond ``max_rows`` the join stays a
-    shuffle join, which adaptive execution may still convert after measuring.
-    Broadcasting a small side keeps the large side of the join from being
-    shuffled at all.
+    The proof is ``rows``, an exact row count the caller already has, or an
+    exact count of ``bound`` (a table known to have at least as many rows as
+    ``lookup``, such as the list a dimension is built from) or of ``lookup``
+    itself.  Beyond ``max_rows`` the join stays a shuffle join, which adaptive
+    execution may still convert after measuring.  Broadcasting a small side
+    keeps the large side of the join from being shuffled at all.
     """
-    rows = (bound if bound is not None else lookup).count()
+    if rows is None:
+        rows = (bound if bound is not None else lookup).count()
     return F.broadcast(lookup) if rows <= max_rows else lookup
 
 

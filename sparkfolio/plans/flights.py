@@ -324,13 +324,16 @@ def weather_key_repeats(airport_weather: DataFrame) -> DataFrame:
     return repeated_keys(airport_weather, ["origin_airport_id", "date"])
 
 
-def with_weather(base: DataFrame, airport_weather: DataFrame) -> DataFrame:
+def with_weather(base: DataFrame, airport_weather: DataFrame,
+                 weather_rows: int | None = None) -> DataFrame:
     """Each flight with its origin's weather on the flight date.  A repeated
     weather row repeats the flight; a flight without weather appears once
     with NULL weather.  Daily weather is bounded by airports times days, so
-    after a size check it is broadcast and the flights are not shuffled."""
+    after a size check (``weather_rows`` when the caller has counted) it is
+    broadcast and the flights are not shuffled."""
     w = broadcast_if_small(airport_weather.select(
-        F.col("origin_airport_id").alias("_w_origin"), F.col("date"), "station", *WEATHER_MEASURES))
+        F.col("origin_airport_id").alias("_w_origin"), F.col("date"), "station", *WEATHER_MEASURES),
+        rows=weather_rows)
     f = base.withColumn("_flight_date", date_from_parts("year", "month", "day_of_month"))
     joined = f.join(w, (f["_flight_date"] == w["date"])
                     & (f["origin_airport_id"] == w["_w_origin"]), "left")
@@ -505,12 +508,17 @@ def run_flights_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Working flights with origin weather.  Repeated (airport, date) weather
     keys, which multiply flights, are reported in the log."""
     daily = weather_by_airport(read_table(spark, folder, "airport_weather"), _dimension(spark, folder))
-    repeats = weather_key_repeats(daily).agg(F.count(F.lit(1)).alias("keys"),
-                                             F.sum("rows").alias("rows")).first()
-    if repeats and repeats["keys"]:
+    # One aggregate gives both the repeated keys to report and the exact size
+    # that decides whether the daily weather is broadcast.
+    stats = (daily.groupBy("origin_airport_id", "date").agg(F.count(F.lit(1)).alias("n"))
+                  .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                       F.count_if(F.col("n") > 1).alias("repeated_keys"),
+                       F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
+                       .alias("repeated_rows")).first())
+    if stats["repeated_keys"]:
         log.warning("%d airport-days have repeated weather rows (%d rows in all)",
-                    repeats["keys"], repeats["rows"])
-    return with_weather(_base(spark, folder), daily)
+                    stats["repeated_keys"], stats["repeated_rows"])
+    return with_weather(_base(spark, folder), daily, weather_rows=int(stats["rows"]))
 
 
 def run_temperature_statistics(spark: SparkSession, folder: str) -> DataFrame:
