@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfolio.session import ensure_checkpoint_dir
+from sparkfolio.session import materialize
 
 
 def _sort_col(c) -> Column:
@@ -44,9 +44,7 @@ def global_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str]
     # The range bounds come from sampling; the row numbers and the range sizes
     # below must see the same bounds, so the ranged rows are materialised once
     # in the reliable checkpoint folder and both passes read them.
-    ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
-                .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()))
 
     local = Window.partitionBy("_range", *partition_by).orderBy(*[_sort_col(c) for c in order])
     numbered = ranged.withColumn("_local_pos", F.row_number().over(local))

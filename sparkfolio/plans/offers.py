@@ -27,7 +27,7 @@ from sparkfolio.operators.binning import histogram
 from sparkfolio.operators.dedup import keep_latest
 from sparkfolio.operators.joins import groups_covering
 from sparkfolio.operators.ranking import extreme_rows, global_positions, head_per_group
-from sparkfolio.session import source_tag, work_dir
+from sparkfolio.session import materialize, source_tag, work_dir
 from sparkfolio.sources.files import write_csv, write_snapshot
 from sparkfolio.sources.tables import read_table
 
@@ -285,8 +285,15 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "offer_pages")
 
 
+def _offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers table, parsed once per job: several analyses read it more
+    than once (totals, minima, self-joins), and page parsing is the costly
+    step, so the offer rows are materialised and reused."""
+    return materialize(offers_table(_pages(spark, folder)))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_offers(offers_table(_pages(spark, folder)))
+    return clean_offers(_offers(spark, folder))
 
 
 def run_pages_with_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +303,7 @@ def run_pages_with_offers(spark: SparkSession, folder: str) -> DataFrame:
 def run_offers_table(spark: SparkSession, folder: str) -> DataFrame:
     """Offers of the saved pages, also stored partitioned by run date; a rerun
     replaces only the run dates it produces."""
-    offers = offers_table(_pages(spark, folder))
+    offers = _offers(spark, folder)
     write_snapshot(offers, work_dir(spark, "offers", source_tag(folder)))
     return offers
 

@@ -101,3 +101,12 @@ def run_id() -> str:
     """A new, sortable identifier for one run's output folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: the rows are written to the
+    reliable checkpoint folder and every later use reads them from there.
+    Worth it when an expensive input (such as parsed pages) feeds several
+    passes of one job."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
