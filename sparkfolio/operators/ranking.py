@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfolio.operators.joins import broadcast_if_small
 from sparkfolio.session import materialize
 
 
@@ -61,6 +62,9 @@ def global_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str]
     if running_sum:
         offset_cols.append(F.sum("_s").over(before).alias("_offset_sum"))
     offsets = sizes.select("_range", *partition_by, *offset_cols)
+    # One offset row per range (per range and group when grouped): bounded by
+    # the range count without groups, size-checked with them.
+    offsets = broadcast_if_small(offsets) if partition_by else F.broadcast(offsets)
 
     out = numbered.join(offsets, ["_range", *partition_by])
     out = out.withColumn(position, (F.col("_offset") + F.col("_local_pos")).cast("bigint"))
@@ -74,11 +78,13 @@ def global_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str]
 def dense_rank_of(df: DataFrame, value: str, rank_name: str = "rank",
                   descending: bool = False) -> DataFrame:
     """Add the dense rank of ``value`` (1, 2, 2, 3): its position among the
-    distinct values, computed on the distinct values and joined back."""
+    distinct values, computed on the distinct values and joined back (by
+    broadcast when the distinct values are proven few)."""
     distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
     o = F.col(value).desc() if descending else F.col(value).asc()
     ranks = global_positions(distinct, [o], position=rank_name)
-    return df.join(ranks.withColumn(rank_name, F.col(rank_name).cast("int")), value, "left")
+    ranks = broadcast_if_small(ranks.withColumn(rank_name, F.col(rank_name).cast("int")))
+    return df.join(ranks, value, "left")
 
 
 def top_k(df: DataFrame, order: Sequence, k: int, position: str | None = "position") -> DataFrame:
