@@ -257,8 +257,15 @@ def with_airports(base: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each flight with the names and cities of both airports.  Fails when the
     dimension repeats an id, rather than multiplying flights.  The dimension
     is broadcast when it is proven small, so the flights are not shuffled."""
-    require_unique(dimension, ["origin_airport_id"], "airport dimension")
-    return role_join(base, broadcast_if_small(dimension), "origin_airport_id", AIRPORT_ROLES,
+    # One aggregate answers both questions: is the key unique, and how big is
+    # the dimension (which decides the broadcast)?
+    stats = (dimension.groupBy("origin_airport_id").agg(F.count(F.lit(1)).alias("n"))
+                      .agg(F.max("n").alias("most"), F.sum("n").alias("rows")).first())
+    if stats["most"] is not None and stats["most"] > 1:
+        require_unique(dimension, ["origin_airport_id"], "airport dimension")
+    rows = int(stats["rows"] or 0)
+    return role_join(base, broadcast_if_small(dimension, rows=rows), "origin_airport_id",
+                     AIRPORT_ROLES,
                      {"display_airport_name": "airport_name", "origin_city_name": "city_name"})
 
 

@@ -204,3 +204,15 @@ def test_unlisted_destination_is_counted(spark):
     clean = flights.clean_flights(_flights(spark, [{"dest_airport_id": 999}, {}]))
     got = {r.dest_airport_id: r.flights for r in flights.busiest_destinations(clean).collect()}
     assert got == {999: 1, 2: 1}
+
+
+def test_with_airports_rejects_a_repeated_airport(spark):
+    base = flights.clean_flights(_flights(spark, [{}]))
+    dim = spark.createDataFrame([(1, "A", "a", "s"), (1, "B", "b", "t")],
+                                "origin_airport_id long, display_airport_name string, "
+                                "origin_city_name string, name string")
+    try:
+        flights.with_airports(base, dim)
+    except ValueError:
+        return
+    raise AssertionError("a repeated airport id must stop the join")
