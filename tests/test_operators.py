@@ -10,10 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.dedup import copies, identical_within, keep_latest, require_unique
-from sparkfolio.operators.joins import as_of, groups_covering, role_join
+from sparkfolio.operators.joins import as_of, broadcast_if_small, groups_covering, role_join
 from sparkfolio.operators.ranking import dense_rank_of, extreme_rows, global_positions, head_per_group, top_k
 from sparkfolio.operators.rates import rate_by
 from sparkfolio.operators.sampling import sample_rows
+from sparkfolio.session import materialize
 
 
 def _skewed_rows(n=400, seed=7):
@@ -128,3 +129,21 @@ def test_sample_rows_is_reproducible_and_exact(spark):
     c = sorted(r.key for r in sample_rows(df, 50, "key", seed=4).collect())
     assert a == b and len(a) == 50 and len(set(a)) == 50 and a != c
     assert sample_rows(df, 5000, "key").count() == 1000
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    small = spark.range(10)
+    assert broadcast_if_small(small, max_rows=0) is small
+    hinted = broadcast_if_small(small, max_rows=10)
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    plan = fact.join(hinted, fact["k"] == hinted["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan.lower()
+    assert broadcast_if_small(small, rows=5, max_rows=4) is small
+
+
+def test_materialize_keeps_rows_and_cuts_lineage(spark):
+    df = spark.range(100).withColumn("sq", F.col("id") * F.col("id")).where("id % 3 = 0")
+    done = materialize(df)
+    assert sorted(tuple(r) for r in done.collect()) == sorted(tuple(r) for r in df.collect())
+    plan = done._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range" not in plan
