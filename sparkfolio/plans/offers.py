@@ -25,7 +25,7 @@ from sparkfolio.functions.text import clean_text as clean_column
 from sparkfolio.functions.text import parse_salary
 from sparkfolio.operators.binning import histogram
 from sparkfolio.operators.dedup import keep_latest
-from sparkfolio.operators.joins import groups_covering
+from sparkfolio.operators.joins import broadcast_if_small, groups_covering
 from sparkfolio.operators.ranking import extreme_rows, global_positions, head_per_group
 from sparkfolio.session import materialize, source_tag, work_dir
 from sparkfolio.sources.files import write_csv, write_snapshot
@@ -171,9 +171,16 @@ def offers_from_extract(extracted: DataFrame) -> DataFrame:
 
 
 def offers_table(pages: DataFrame) -> DataFrame:
-    """Offers of the selected pages as a flat table."""
-    kept = pages_with_offers(pages).select("page_id")
-    chosen = pages.join(kept, "page_id", "left_semi")
+    """Offers of the selected pages as a flat table.
+
+    The page index (keys, fetch time, listing flag) is computed in one pass
+    over the page text and materialised; the selected page ids are then
+    broadcast after a size check bounded by the index, so the pages, text
+    included, are filtered where they are read and never shuffled.
+    """
+    index = materialize(page_index(pages))
+    kept = pages_with_offers_from_index(index).select("page_id")
+    chosen = pages.join(broadcast_if_small(kept, bound=index), "page_id", "left_semi")
     return offers_from_extract(extract_offers(chosen))
 
 
