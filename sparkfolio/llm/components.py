@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sparkfolio.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Map every node that is not the smallest of its component to the smallest.
 
     ``links`` has integer columns ``a`` and ``b``; direction, repeats and
-    self-links do not matter.  The result has ``node`` and ``root``.
+    self-links do not matter.  The result has ``node`` and ``root``.  To add
+    links to components found earlier, pass their ``roots`` and let the new
+    links join roots instead of nodes.
 
     Each pass lets every node point to its smallest neighbour, follows those
     pointers to their ends by repeated doubling, and contracts what they join.
@@ -20,7 +22,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     ever reduced to a minimum, so a node with very many links is no burden.
     """
     links = links.select("a", "b").where("a <> b")
-    roots = None
     while True:
         both = links.union(links.select("b", "a"))
         pointers = materialize(both.groupBy(F.col("a").alias("node"))

@@ -8,12 +8,12 @@ joined into bands, and documents that agree on a band share a bucket.
 
 Within a bucket candidates form a star around the member that shares most
 buckets with others, so a bucket of n documents gives n - 1 pairs.  Its centre
-then retires, having been compared with all members outside its component, and
-the buckets whose other members still lie in several components get new, more
-numerous centres.  That ends with every bucket settled, so no link that a
-bucket could show is lost, and groups of copies, which merge in the first
-round, never become all their pairs.  Each candidate is confirmed on the full
-shingle sets.
+then retires, having been compared with all members outside its component.
+Buckets whose other members still lie in several components get new, more
+numerous centres, taken from the components with fewest members there.  That
+ends with every bucket settled, so no link that a bucket could show is lost,
+and groups of copies, which merge in the first round, never become all their
+pairs.  Each candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.components import connected_components
-from sparkfolio.llm.text import hash_words, scramble, split_words, window_hashes
+from sparkfolio.llm.text import hash_words, scramble, sorted_distinct, split_words, window_hashes
 from sparkfolio.session import materialize
 from sparkfolio.sources.tables import read_table
 
@@ -38,8 +38,8 @@ BANDS, BINS_PER_BAND = 64, 8
 _BINS = BANDS * BINS_PER_BAND
 _BIN_STARTS = np.arange(_BINS, dtype=np.uint64) << np.uint64(64 - (_BINS - 1).bit_length())
 #: For each bin, the order in which it looks for a full one.
-_PROBES = np.argsort(scramble(np.arange(1, _BINS ** 2 + 1, dtype=np.uint64)).reshape(_BINS, _BINS),
-                     axis=1).astype(np.int16)
+_PROBES = np.argsort(scramble(np.arange(1, _BINS ** 2 + 1, dtype=np.uint64)).reshape(_BINS, _BINS), axis=1)
+_FIRST_PROBES = np.ascontiguousarray(_PROBES[:, :8])
 
 
 def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -47,21 +47,35 @@ def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
     A text with fewer words has one shingle, its whole word sequence."""
     hashes = hash_words(split_words(text, lower=True))
     size = min(words_per_shingle, len(hashes))
-    return np.unique(window_hashes(hashes, size)) if size else hashes
+    return sorted_distinct(window_hashes(hashes, size)) if size else hashes
 
 
-def band_hashes(shingles: np.ndarray) -> np.ndarray:
-    """One hash per band of the densified one-permutation MinHash signature."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Densified one-permutation MinHash of a set that is not empty."""
     first = np.searchsorted(shingles, _BIN_STARTS)
-    full = np.append(first[1:], len(shingles)) > first
-    if not full.all():
-        empty = np.flatnonzero(~full)
-        probes = _PROBES[empty]
-        first[empty] = first[probes[np.arange(len(empty)), full[probes].argmax(axis=1)]]
-    bins = shingles[first].reshape(BANDS, BINS_PER_BAND)
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for column in bins.T:
-        bands = scramble(bands + column)
+    full = np.empty(_BINS, bool)
+    np.less(first[:-1], first[1:], out=full[:-1])
+    full[-1] = first[-1] < len(shingles)
+    out = shingles[np.minimum(first, len(shingles) - 1)]
+    donors = out.copy()
+    empty = np.flatnonzero(~full)
+    for probes in (_FIRST_PROBES, _PROBES):
+        tried = probes[empty]
+        hits = full[tried]
+        place = hits.argmax(axis=1)[:, None]
+        out[empty] = donors[np.take_along_axis(tried, place, axis=1)[:, 0]]
+        empty = empty[~np.take_along_axis(hits, place, axis=1)[:, 0]]
+        if not len(empty):
+            break
+    return out
+
+
+def band_hashes(signatures: np.ndarray) -> np.ndarray:
+    """One hash per band for each row of signatures."""
+    bins = signatures.reshape(-1, BANDS, BINS_PER_BAND)
+    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bins.shape[:2])
+    for place in range(BINS_PER_BAND):
+        bands = scramble(bands + bins[:, :, place])
     return bands
 
 
@@ -79,14 +93,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            signatures = np.zeros((len(frame), _BINS), np.uint64)
             rows = []
-            for text in frame["text"]:
+            for place, text in enumerate(frame["text"]):
                 shingles = shingle_set(text, words_per_shingle)
+                if len(shingles):
+                    signatures[place] = signature(shingles)
                 high, low = divmod(xxhash.xxh3_128_intdigest(shingles.tobytes()), 1 << 64)
-                rows.append((len(shingles), high - (1 << 63), low - (1 << 63),
-                             band_hashes(shingles).view(np.int64) if len(shingles) else None))
-            out = pd.DataFrame(rows, columns=["n", "key_high", "key_low", "bands"])
-            yield out.assign(id=frame["id"].to_numpy())
+                rows.append((len(shingles), high - (1 << 63), low - (1 << 63)))
+            out = pd.DataFrame(rows, columns=["n", "key_high", "key_low"])
+            yield out.assign(id=frame["id"].to_numpy(), bands=list(band_hashes(signatures).view(np.int64)))
 
     signed = materialize(ids_texts.mapInPandas(
         sign, "id long, n long, key_high long, key_low long, bands array<long>"))
@@ -124,8 +140,8 @@ def _link(firsts: DataFrame, ids_texts: DataFrame, words_per_shingle: int, thres
     sets = materialize(ids_texts.join(members.select("id").distinct(), "id", "left_semi")
                        .dropDuplicates(["id"]).mapInPandas(build_sets, "id long, shingles array<long>"))
 
-    links, roots, centres = None, None, 1
-    while roots is None or not members.isEmpty():
+    roots, centres = None, 1
+    while True:
         # Of each bucket's members, dealt into as many hands as it gets centres,
         # the weightiest of each hand.
         hand = F.pmod(F.xxhash64("id"), F.lit(centres))
@@ -136,30 +152,32 @@ def _link(firsts: DataFrame, ids_texts: DataFrame, words_per_shingle: int, thres
         pairs = (members.join(hubs, "bucket")
                  .where(F.col("root") != F.col("hub_root"))
                  .where(100 * F.least("n", "hub_n") >= threshold_pct * F.greatest("n", "hub_n"))
-                 .select("id", "hub_id").distinct())
-        found = _confirm(pairs, sets, threshold_pct)
-        links = materialize(found if links is None else links.union(found))
-        roots = connected_components(links)
+                 .select("id", "hub_id", "root", "hub_root").distinct())
+        links = materialize(_confirm(pairs, sets, threshold_pct))
+        if roots is None or not links.isEmpty():
+            roots = connected_components(links, roots)
         members = (members.join(hubs.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
-                   .drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left")
+                   .drop("root", "weight").join(roots.withColumnRenamed("node", "id"), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")))
-        members = materialize(members)
-        unsettled = materialize(members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                                .where("low < high").select("bucket"))
-        members = materialize(members.join(unsettled, "bucket"))
-        centres *= 4
-    return roots
+        sizes = materialize(members.groupBy("bucket", "root").agg((-F.count(F.lit(1))).alias("weight")))
+        unsettled = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
+        sizes = materialize(sizes.join(unsettled, "bucket").drop("parts"))
+        if sizes.isEmpty():
+            return roots
+        members = materialize(members.join(sizes, ["bucket", "root"]))
+        centres *= 16
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """Links between the roots of those pairs whose full shingle sets are
+    similar enough."""
     near = sets.toDF("id", "near")
     far = sets.toDF("hub_id", "far")
     common = F.size(F.array_intersect("near", "far"))
     union = F.size("near") + F.size("far") - common
     return (pairs.join(near, "id").join(far, "hub_id")
             .where(100 * common >= threshold_pct * union)
-            .select(F.col("id").alias("a"), F.col("hub_id").alias("b")))
+            .select(F.col("root").alias("a"), F.col("hub_root").alias("b")))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
