@@ -68,26 +68,32 @@ class SubwordModel:
 
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether merging the text of two pieces gives just these two."""
-        key = before, piece
-        if (known := self._neighbours.get(key)) is None:
-            if len(self._neighbours) > 2_000_000:
-                self._neighbours.clear()
-            known = self._neighbours[key] = self._merge(before + piece) == [part for part in key if part]
-        return known
+        if len(self._neighbours) > 2_000_000:
+            self._neighbours.clear()
+        apart = self._merge(before + piece) == [part for part in (before, piece) if part]
+        self._neighbours[before, piece] = apart
+        return apart
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct marked word."""
         encoded, previous = {}, ""
+        pieces, neighbours, longest = self.ids, self._neighbours, self.longest
         last = [""]  # the piece in which each prefix of the current word ends
         for word in sorted(set(words)):
-            shared = len(os.path.commonprefix((previous, word)))
+            shared = 0
+            for one, other in zip(previous, word):
+                if one != other:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                     piece = word[start:end]
-                    if (piece in self.ids or start == end - 1) and self._stay_apart(last[start], piece):
-                        last.append(piece)
-                        break
+                    if piece in pieces or start == end - 1:
+                        apart = neighbours.get((last[start], piece))
+                        if apart or apart is None and self._stay_apart(last[start], piece):
+                            last.append(piece)
+                            break
             ids, end = [], len(word)
             while end:
                 piece = last[end]
