@@ -10,10 +10,11 @@ Within a bucket candidates form a star around the member that shares most
 buckets with others, so a bucket of n documents gives n - 1 pairs.  Its centre
 then retires, having been compared with all members outside its component.
 Buckets whose other members still lie in several components get new, more
-numerous centres, taken from the components with fewest members there.  That
-ends with every bucket settled, so no link that a bucket could show is lost,
-and groups of copies, which merge in the first round, never become all their
-pairs.  Each candidate is confirmed on the full shingle sets.
+numerous centres: first from the component with most members there, which most
+of the others belong to, then from those with fewest, which are then soon dealt
+with.  That ends with every bucket settled, so no link that a bucket could show
+is lost, and groups of copies never become all their pairs.  Each candidate is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -140,7 +141,7 @@ def _link(firsts: DataFrame, ids_texts: DataFrame, words_per_shingle: int, thres
     sets = materialize(ids_texts.join(members.select("id").distinct(), "id", "left_semi")
                        .dropDuplicates(["id"]).mapInPandas(build_sets, "id long, shingles array<long>"))
 
-    roots, centres = None, 1
+    roots, centres, largest_first = None, 1, False
     while True:
         # Of each bucket's members, dealt into as many hands as it gets centres,
         # the weightiest of each hand.
@@ -159,13 +160,15 @@ def _link(firsts: DataFrame, ids_texts: DataFrame, words_per_shingle: int, thres
         members = (members.join(hubs.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
                    .drop("root", "weight").join(roots.withColumnRenamed("node", "id"), "id", "left")
                    .withColumn("root", F.coalesce("root", "id")))
-        sizes = materialize(members.groupBy("bucket", "root").agg((-F.count(F.lit(1))).alias("weight")))
+        largest_first = not largest_first
+        weight = F.count(F.lit(1)) * (1 if largest_first else -1)
+        sizes = materialize(members.groupBy("bucket", "root").agg(weight.alias("weight")))
         unsettled = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
         sizes = materialize(sizes.join(unsettled, "bucket").drop("parts"))
         if sizes.isEmpty():
             return roots
         members = materialize(members.join(sizes, ["bucket", "root"]))
-        centres *= 16
+        centres *= 16 if largest_first else 1
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
