@@ -64,11 +64,11 @@ def month_series(start: str, stop: str):
     return out
 
 
-# English month and weekday names; weekdays run Monday (1) to Sunday (7).
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
-WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday",
-                 "Saturday", "Sunday"]
+# Polish month names and short weekday names, Monday (1) to Sunday (7), as the
+# charts label them.
+MONTH_NAMES = ["Styczeń", "Luty", "Marzec", "Kwiecień", "Maj", "Czerwiec", "Lipiec",
+               "Sierpień", "Wrzesień", "Październik", "Listopad", "Grudzień"]
+WEEKDAY_NAMES = ["Pon", "Wt", "Śr", "Czw", "Pt", "Sob", "Nd"]
 
 
 def calendar_label(n, names: list[str]) -> Column:

@@ -110,12 +110,13 @@ def head_per_group(df: DataFrame, keys: Sequence[str], order: Sequence, n: int,
 
 
 def extreme_rows(df: DataFrame, value: str, which: str = "max",
-                 by: Sequence[str] = ()) -> DataFrame:
+                 by: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """All rows whose ``value`` equals the greatest (or least) value, overall
-    or per group of ``by``; ties are all kept."""
+    or per group of ``by``; ties are all kept.  Say ``few_groups`` where the
+    number of groups is bounded: their values are then sent to the rows."""
     agg = F.max if which == "max" else F.min
     if not by:
         return df.where(F.col(value) == df.agg(agg(value)).scalar())
     best = df.groupBy(*by).agg(agg(value).alias("_best"))
-    return (df.join(best, list(by))
+    return (df.join(F.broadcast(best) if few_groups else best, list(by))
               .where(F.col(value) == F.col("_best")).drop("_best"))

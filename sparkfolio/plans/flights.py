@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.functions.dates import date_from_parts, parse_date
+from sparkfolio.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, calendar_label, parse_date
 from sparkfolio.functions.numeric import fahrenheit_to_celsius, rate
 from sparkfolio.operators.binning import bin_table, left_closed_bin, right_closed_bin
 from sparkfolio.operators.dedup import copies, identical_within, repeated_keys, require_unique
@@ -127,6 +127,41 @@ def delay_by_weekday(clean: DataFrame) -> DataFrame:
             .withColumn("on_time_rate", rate(F.col("flights") - F.col("delayed"), "flights")))
 
 
+def weekday_by_month_delay(clean: DataFrame) -> DataFrame:
+    """Delay rate per month and day of the week, with their names."""
+    grid = rate_by(clean, ["month", "day_of_week"])
+    return grid.select("month", calendar_label("month", MONTH_NAMES).alias("month_name"), "day_of_week",
+                       calendar_label("day_of_week", WEEKDAY_NAMES).alias("weekday_name"),
+                       "flights", "delayed", "delay_rate")
+
+
+def delay_by_time_block(clean: DataFrame) -> DataFrame:
+    """Delay rate per scheduled departure hour block."""
+    return rate_by(clean.where(F.col("dep_time_blk").isNotNull()), ["dep_time_blk"])
+
+
+def delay_by_carrier(base: DataFrame) -> DataFrame:
+    """Delay rate per operating carrier."""
+    return rate_by(base, ["op_unique_carrier"])
+
+
+DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+
+
+def delay_causes_by_carrier(clean: DataFrame) -> DataFrame:
+    """Each carrier's delay minutes by cause, and the cause's share of them.
+    Unknown minutes add nothing."""
+    minutes = {cause: F.coalesce(F.nanvl(f"{cause}_delay", F.lit(0.0)), F.lit(0.0)) for cause in DELAY_CAUSES}
+    sums = clean.groupBy("op_unique_carrier").agg(*[
+        F.struct(F.lit(cause).alias("cause"), F.count_if(value > 0).alias("flights"),
+                 F.sum(value).alias("minutes")).alias(cause) for cause, value in minutes.items()])
+    total = sum((F.col(cause)["minutes"] for cause in DELAY_CAUSES), F.lit(0.0))
+    rows = sums.select("op_unique_carrier", F.nullif(total, F.lit(0.0)).alias("_total"),
+                       F.explode(F.array(*DELAY_CAUSES)).alias("_c"))
+    return rows.select("op_unique_carrier", "_c.cause", "_c.flights", "_c.minutes",
+                       (100 * F.col("_c.minutes") / F.col("_total")).alias("share"))
+
+
 def delay_by_weekend(clean: DataFrame) -> DataFrame:
     """Delay rate on weekends (``is_weekend`` = 1) against weekdays."""
     return rate_by(clean, ["is_weekend"])
@@ -234,9 +269,9 @@ def top_manufacture_years(flights: DataFrame, k: int = 5) -> DataFrame:
 # Airports and routes
 # --------------------------------------------------------------------------
 
-def airport_dimension(flight: DataFrame, airport_list: DataFrame) -> DataFrame:
+def airport_dimension(flight: DataFrame, airport_list: DataFrame, with_id: bool = False) -> DataFrame:
     """Details of every airport that flights depart from, complete records
-    only, each distinct record once.
+    only, each distinct record once; with the records' ids if asked.
 
     Departure airports are reduced to distinct ids before the semi-join, so
     the shuffle carries at most one row per airport from each task.
@@ -246,7 +281,8 @@ def airport_dimension(flight: DataFrame, airport_list: DataFrame) -> DataFrame:
                                   & F.col("origin_city_name").isNotNull()
                                   & F.col("name").isNotNull())
     return (complete.join(requested, "origin_airport_id", "left_semi")
-                    .select("origin_airport_id", "display_airport_name", "origin_city_name", "name")
+                    .select("origin_airport_id", "display_airport_name", "origin_city_name", "name",
+                            *["id"] * with_id)
                     .distinct())
 
 
@@ -269,9 +305,18 @@ def with_airports(base: DataFrame, dimension: DataFrame) -> DataFrame:
                      {"display_airport_name": "airport_name", "origin_city_name": "city_name"})
 
 
+def first_airport_record(dimension: DataFrame) -> DataFrame:
+    """One record per airport: of several complete ones, that with the least id,
+    or without an id the first by name."""
+    columns = sorted(set(dimension.columns) - {"origin_airport_id"}, key=lambda name: (name != "id", name))
+    return (dimension.groupBy("origin_airport_id").agg(F.min(F.struct(*columns)).alias("_first"))
+                     .select("origin_airport_id", "_first.*"))
+
+
 def busiest_origins(base: DataFrame, dimension: DataFrame) -> DataFrame:
     """Departures per origin airport with its name and city, busiest first.
     Flights are counted before the airport details are attached."""
+    dimension = first_airport_record(dimension)
     counts = base.groupBy("origin_airport_id").agg(F.count(F.lit(1)).alias("flights"))
     names = dimension.select("origin_airport_id", "display_airport_name", "origin_city_name")
     return (counts.join(names, "origin_airport_id", "left")
@@ -289,7 +334,7 @@ def route_statistics(base: DataFrame, dimension: DataFrame) -> DataFrame:
     """Flights, delayed flights and delay rate per directed route, with both
     cities.  Routes are aggregated before the cities are attached."""
     routes = rate_by(base, ["origin_airport_id", "dest_airport_id"])
-    named = role_join(routes, dimension, "origin_airport_id", AIRPORT_ROLES,
+    named = role_join(routes, first_airport_record(dimension), "origin_airport_id", AIRPORT_ROLES,
                       {"origin_city_name": "city_name"})
     return named.select("origin_airport_id", "dest_airport_id", "origin_city_name",
                         "dest_city_name", "flights", "delayed", "delay_rate")
@@ -338,12 +383,14 @@ def with_weather(base: DataFrame, airport_weather: DataFrame,
     with NULL weather.  Daily weather is bounded by airports times days, so
     after a size check (``weather_rows`` when the caller has counted) it is
     broadcast and the flights are not shuffled."""
+    # The date is split on the small side, so no flight needs one built.
+    day = [part("date").cast("bigint").alias(name) for name, part in
+           (("_year", F.year), ("_month", F.month), ("_day", F.day))]
     w = broadcast_if_small(airport_weather.select(
-        F.col("origin_airport_id").alias("_w_origin"), F.col("date"), "station", *WEATHER_MEASURES),
+        F.col("origin_airport_id").alias("_w_origin"), F.col("date"), *day, "station", *WEATHER_MEASURES),
         rows=weather_rows)
-    f = base.withColumn("_flight_date", date_from_parts("year", "month", "day_of_month"))
-    joined = f.join(w, (f["_flight_date"] == w["date"])
-                    & (f["origin_airport_id"] == w["_w_origin"]), "left")
+    joined = base.join(w, (base["origin_airport_id"] == w["_w_origin"]) & (base["year"] == w["_year"])
+                       & (base["month"] == w["_month"]) & (base["day_of_month"] == w["_day"]), "left")
     return joined.select(*base.columns, "date", "station", *WEATHER_MEASURES)
 
 
@@ -387,9 +434,9 @@ def _base(spark: SparkSession, folder: str) -> DataFrame:
     return analysis_base(_clean(spark, folder))
 
 
-def _dimension(spark: SparkSession, folder: str) -> DataFrame:
+def _dimension(spark: SparkSession, folder: str, with_id: bool = False) -> DataFrame:
     return airport_dimension(read_table(spark, folder, "flight"),
-                             read_table(spark, folder, "airport_list"))
+                             read_table(spark, folder, "airport_list"), with_id)
 
 
 def _with_aircraft(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,6 +483,22 @@ def run_delay_by_weekend(spark: SparkSession, folder: str) -> DataFrame:
     return delay_by_weekend(_clean(spark, folder))
 
 
+def run_weekday_by_month_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return weekday_by_month_delay(_clean(spark, folder))
+
+
+def run_delay_by_time_block(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_by_time_block(_clean(spark, folder))
+
+
+def run_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_by_carrier(_base(spark, folder))
+
+
+def run_delay_causes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_causes_by_carrier(_clean(spark, folder))
+
+
 def run_distance_profile(spark: SparkSession, folder: str) -> DataFrame:
     return distance_profile(_clean(spark, folder))
 
@@ -492,7 +555,7 @@ def run_flights_with_airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_busiest_origins(spark: SparkSession, folder: str) -> DataFrame:
-    return busiest_origins(_base(spark, folder), _dimension(spark, folder))
+    return busiest_origins(_base(spark, folder), _dimension(spark, folder, with_id=True))
 
 
 def run_busiest_destinations(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,11 +563,11 @@ def run_busiest_destinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_route_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return route_statistics(_base(spark, folder), _dimension(spark, folder))
+    return route_statistics(_base(spark, folder), _dimension(spark, folder, with_id=True))
 
 
 def run_route_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    return route_extremes(route_statistics(_base(spark, folder), _dimension(spark, folder)))
+    return route_extremes(route_statistics(_base(spark, folder), _dimension(spark, folder, with_id=True)))
 
 
 def run_weather_by_airport(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,18 +46,16 @@ OFFER_COLUMNS = ["offer_id", "crawl_id", "job", "page", "position", "name", "com
 # Page selection (JVM side)
 # ---------------------------------------------------------------------------
 
-_LIST_TAG = "<nfj-postings-list"
+_LIST_START = r"<nfj-postings-list(?=[\s>/])"
 _CONTAINER = r"(?i:<div)\s[^>]*(?i:class)\s*=\s*[\"']?[^\"'>]*(?<![\w-])list-container(?![\w-])"
 
 
 def has_listing(html) -> Column:
-    """Whether a page holds an ``nfj-postings-list`` element containing a div
-    whose class list includes ``list-container``."""
+    """Whether any ``nfj-postings-list`` element of a page contains a div whose
+    class list includes ``list-container``."""
     h = F.col(html) if isinstance(html, str) else html
-    start = F.instr(h, _LIST_TAG)
-    rest = F.substring(h, start, F.length(h))
-    inner = F.substring_index(rest, "</nfj-postings-list", 1)
-    return (start > 0) & rest.rlike(r"^<nfj-postings-list[\s>/]") & inner.rlike(_CONTAINER)
+    lists = F.slice(F.split(h, _LIST_START), 2, 1_000_000)
+    return F.exists(lists, lambda part: F.substring_index(part, "</nfj-postings-list", 1).rlike(_CONTAINER))
 
 
 def page_index(pages: DataFrame) -> DataFrame:
@@ -113,12 +111,17 @@ def _salary_span(offer: Element) -> Element | None:
 
 def listing_offers(html: str) -> list[tuple]:
     """``(position, name, company, technology, location, salary_text)`` for
-    each direct ``a`` child of each listing container of a page.  Every field
-    is read inside its own offer; a missing element gives None."""
+    each direct ``a`` child of each listing container of a page, numbered
+    throughout the page.  Every field is read inside its own offer; a missing
+    element gives None."""
     root = parse_html(html)
     out: list[tuple] = []
+    seen: set[Element] = set()
     for lst in (e for e in root.descendants() if e.tag == "nfj-postings-list"):
         for box in (e for e in lst.descendants() if e.tag == "div" and "list-container" in e.classes):
+            if box in seen:  # lists can be nested
+                continue
+            seen.add(box)
             for offer in (c for c in box.elements() if c.tag == "a"):
                 out.append((
                     len(out) + 1,
@@ -128,7 +131,6 @@ def listing_offers(html: str) -> list[tuple]:
                     clean_text(offer.find(lambda e: e.has_classes("tw-text-ellipsis", "tw-text-right"))),
                     clean_text(_salary_span(offer)),
                 ))
-        break
     return out
 
 
@@ -174,14 +176,14 @@ def offers_table(pages: DataFrame) -> DataFrame:
     """Offers of the selected pages as a flat table.
 
     The page index (keys, fetch time, listing flag) is computed in one pass
-    over the page text and materialised; the selected page ids are then
-    broadcast after a size check bounded by the index, so the pages, text
-    included, are filtered where they are read and never shuffled.
+    over the page text and materialised.  Offers are extracted where the pages
+    are read, and only these small rows are then matched with the selected
+    page ids, so page text is never shuffled.
     """
     index = materialize(page_index(pages))
     kept = pages_with_offers_from_index(index).select("page_id")
-    chosen = pages.join(broadcast_if_small(kept, bound=index), "page_id", "left_semi")
-    return offers_from_extract(extract_offers(chosen))
+    found = extract_offers(pages.where(has_listing("html")))
+    return offers_from_extract(found.join(kept, "page_id", "left_semi"))
 
 
 # ---------------------------------------------------------------------------
@@ -247,7 +249,7 @@ def salary_series(clean: DataFrame) -> DataFrame:
 
 def cheapest_offers(clean: DataFrame) -> DataFrame:
     """Per role, all offers with that role's lowest bottom of range."""
-    return extreme_rows(clean, "salary_low", "min", by=["job"]).select(
+    return extreme_rows(clean, "salary_low", "min", by=["job"], few_groups=True).select(
         "job", "offer_id", "name", "company", "location", "salary_low")
 
 

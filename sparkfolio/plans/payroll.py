@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.dates import as_date, month_end
-from sparkfolio.operators.joins import as_of
+from sparkfolio.operators.joins import as_of, broadcast_if_small
+from sparkfolio.session import source_tag, work_dir
+from sparkfolio.sources.catalog import replace_table
+from sparkfolio.sources.tables import read_table
 
 
 def _covers(df: DataFrame, date) -> DataFrame:
@@ -43,7 +46,7 @@ def _staffed(salaries: DataFrame, employees: DataFrame, dept_emp: DataFrame,
     depts = _covers(dept_emp, d) if strict else dept_emp
     return (chosen.join(employees.select("emp_no", "gender"), "emp_no")
                   .join(depts.select("emp_no", "dept_no"), "emp_no")
-                  .join(departments.select("dept_no", "dept_name"), "dept_no"))
+                  .join(broadcast_if_small(departments.select("dept_no", "dept_name")), "dept_no"))
 
 
 def department_average(salaries: DataFrame, employees: DataFrame, dept_emp: DataFrame,
@@ -76,6 +79,14 @@ def payment_report(salaries: DataFrame, employees: DataFrame, dept_emp: DataFram
     avg = (F.col("_sum") / F.col("_n")).cast("double")
     return (groups.join(dept, "dept_name")
                   .select("gender", "dept_name", avg.alias("avg_salary"), "amount",
-                          (F.lit(100.0) * avg / F.col("_dept_avg")).alias("diff"),
+                          (F.lit(100.0) * avg / F.nullif("_dept_avg", F.lit(0))).alias("diff"),
                           month_end(as_date(date)).alias("report_date"),
                           stamp.alias("report_generation_date")))
+
+
+def run_strict_payment_report(spark: SparkSession, folder: str, date: str = "2000-10-11") -> DataFrame:
+    """The payroll report over salaries and memberships in force on ``date``,
+    stored as the table payment_report."""
+    tables = [read_table(spark, folder, name) for name in ("salaries", "employees", "dept_emp", "departments")]
+    return replace_table(payment_report(*tables, date, strict=True), "payment_report",
+                         work_dir(spark, "payment_report", source_tag(folder)))

@@ -83,11 +83,24 @@ def day_to_day(flights: DataFrame) -> DataFrame:
 def daily_reliability(flights: DataFrame) -> DataFrame:
     """Reliability per calendar date; rows whose parts make no date are
     dropped."""
-    dated = flights.select(date_from_parts("year", "month", "day_of_month").alias("date"),
-                           "is_delayed").where(F.col("date").isNotNull())
-    return (dated.groupBy("date")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("is_delayed").alias("_d"))
-                 .select("date", percent_half_up("_d", "_n").alias("reliability")))
+    days = flights.groupBy("year", "month", "day_of_month").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("is_delayed").alias("_d"))
+    return (days.select(date_from_parts("year", "month", "day_of_month").alias("date"),
+                        percent_half_up("_d", "_n").alias("reliability"))
+                .where(F.col("date").isNotNull()))
+
+
+def reliability_trend(counts: DataFrame, min_flights: int = 10_000) -> DataFrame:
+    """Change in a route's delay percentage from one year to the next, for
+    routes with at least ``min_flights`` flights in the earlier year."""
+    rated = counts.withColumn("reliability", percent_half_up("delays", "cnt").cast("bigint"))
+    route = ["origin_airport_id", "dest_airport_id"]
+    earlier = (rated.where(F.col("cnt") >= min_flights)
+               .select(*route, (F.col("year") + 1).alias("year"), F.col("cnt").alias("previous_cnt"),
+                       F.col("reliability").alias("previous_reliability")))
+    return rated.join(earlier, [*route, "year"]).select(
+        *route, "year", "previous_cnt", "cnt", "previous_reliability", "reliability",
+        (F.col("reliability") - F.col("previous_reliability")).alias("change"))
 
 
 # Published objects of the reporting layer: name and kind.
@@ -162,6 +175,10 @@ def run_route_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     return route_year_counts(_reporting(spark, folder))
 
 
+def run_reliability_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reliability_trend(route_year_counts(_reporting(spark, folder)))
+
+
 def run_top_reliability_routes(spark: SparkSession, folder: str) -> DataFrame:
     return top_reliability_routes(route_year_counts(_reporting(spark, folder)),
                                   read_table(spark, folder, "airport_list"))

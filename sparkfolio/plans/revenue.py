@@ -40,7 +40,8 @@ def segment_share(actors: DataFrame, fraction: float = 0.2) -> DataFrame:
     totals = seg.groupBy("segment").agg(F.sum("actor_payload").alias("_seg_sum"))
     grand = actors.agg(F.sum("actor_payload").cast("double")).scalar()
     share = F.lit(100.0) * F.col("_seg_sum").cast("double") / grand
-    return seg.join(totals, "segment").select("actor_id", "segment", share.alias("segment_share"))
+    # Two segments, so two totals.
+    return seg.join(F.broadcast(totals), "segment").select("actor_id", "segment", share.alias("segment_share"))
 
 
 def revenue_share(actors: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Catalog tables and views.
 
 Tables are written as Parquet under an explicit location and registered in
-the session catalog.  Each write goes to a new version folder and the
-catalog entry is pointed at it, so a rerun replaces what readers of the
-table see without deleting any earlier files.
+the session catalog.  Each write goes to a new version folder.  Only once it
+is complete is the catalog entry pointed at it, so a write that fails leaves
+the earlier table in place, and no earlier files are deleted.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkfolio.session import run_id
 
@@ -27,18 +28,23 @@ def create_namespace(spark: SparkSession, database: str, location: str | None =
 
 def replace_table(df: DataFrame, name: str, path: str,
                   partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a new version under ``path`` and make table ``name``
-    read that version; return the table as read back."""
+    """Write ``df`` as a new version under ``path``, then make table ``name``
+    read it.  Returns the rows of that version, whatever the name is made to
+    read later."""
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v={run_id()}"
-    writer = df.write.format("parquet").option("path", version)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    df.write.partitionBy(*partition_by).parquet(version)
+    fields = [f for f in df.schema if f.name not in partition_by]
+    fields += [df.schema[column] for column in partition_by]
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+    partitions = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
     # The table is external (it has an explicit path), so dropping the old
     # entry removes only metadata.
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    writer.saveAsTable(name)
-    return spark.table(name)
+    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet {partitions} LOCATION '{version}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.read.schema(df.schema).parquet(version).select(*[F.col(_quote(f.name)) for f in fields])
 
 
 def append_table(df: DataFrame, name: str, path: str,

@@ -29,7 +29,6 @@ _EXTRACT_DDL = ("page_id bigint, crawl_id bigint, job string, page int, run_date
 
 def _store_batch(index_path: str, offers_path: str):
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         index = batch.select("page_id", "crawl_id", "job", "page", "fetched_at",
                              has_listing("html").alias("has_listing"))
         found = extract_offers(batch.where(has_listing("html")))
@@ -37,7 +36,6 @@ def _store_batch(index_path: str, offers_path: str):
             (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch").parquet(path))
-        batch.unpersist()
     return store
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkfolio.sources import schemas
 
+#: Most files in one micro-batch, so that a backlog is worked off in parts.
+FILES_PER_TRIGGER = 1000
+
 
 def _is_local_file(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -23,9 +26,8 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     files dropped into the folder arrive as new micro-batches.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schemas.struct(schemas.DECLARED[name]))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.schema(schemas.struct(schemas.DECLARED[name]))
+              .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER))
     if _is_local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
