@@ -7,14 +7,14 @@ and empty bins filled from a random full one (optimal densification).  Bins are
 joined into bands, and documents that agree on a band share a bucket.
 
 Within a bucket candidates form a star around the member that shares most
-buckets with others, so a bucket of n documents gives n - 1 pairs.  Its centre
-then retires, having been compared with all members outside its component.
-Buckets whose other members still lie in several components get new, more
-numerous centres: first from the component with most members there, which most
-of the others belong to, then from those with fewest, which are then soon dealt
-with.  That ends with every bucket settled, so no link that a bucket could show
-is lost, and groups of copies never become all their pairs.  Each candidate is
-confirmed on the full shingle sets.
+buckets with others, so a bucket of n documents gives n - 1 pairs, each confirmed
+on the full shingle sets.  Most buckets are then of one component.
+
+The others are joined into clusters of components that share buckets.  Whatever
+lies outside a cluster's largest component is compared with the rest of the
+cluster in blocks: a task counts the shingles that a document shares with all
+others of its block at once, and only links that join components leave it.  So no
+link that a bucket could show is lost, and no group becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ _BINS = BANDS * BINS_PER_BAND
 _BIN_STARTS = np.arange(_BINS, dtype=np.uint64) << np.uint64(64 - (_BINS - 1).bit_length())
 #: For each bin, the order in which it looks for a full one.
 _PROBES = np.argsort(scramble(np.arange(1, _BINS ** 2 + 1, dtype=np.uint64)).reshape(_BINS, _BINS), axis=1)
+#: Shingles on each side of a comparison in one task, about 4 MB.
+_BLOCK_SHINGLES = 500_000
 _FIRST_PROBES = np.ascontiguousarray(_PROBES[:, :8])
 
 
@@ -131,7 +133,7 @@ def _link(firsts: DataFrame, ids_texts: DataFrame, words_per_shingle: int, thres
     shared = materialize(slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     members = materialize(slots.join(shared, "bucket"))
     weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = materialize(members.drop("size").join(weights, "id").withColumn("root", F.col("id")))
+    members = materialize(members.drop("size").join(weights, "id"))
 
     def build_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -141,46 +143,103 @@ def _link(firsts: DataFrame, ids_texts: DataFrame, words_per_shingle: int, thres
     sets = materialize(ids_texts.join(members.select("id").distinct(), "id", "left_semi")
                        .dropDuplicates(["id"]).mapInPandas(build_sets, "id long, shingles array<long>"))
 
-    roots, centres, largest_first = None, 1, False
-    while True:
-        # Of each bucket's members, dealt into as many hands as it gets centres,
-        # the weightiest of each hand.
-        hand = F.pmod(F.xxhash64("id"), F.lit(centres))
-        hubs = materialize(members.groupBy("bucket", hand.alias("hand"))
-                           .agg(F.max(F.struct("weight", "id", "n", "root")).alias("hub"))
-                           .select("bucket", "hub.id", "hub.n", "hub.root")
-                           .toDF("bucket", "hub_id", "hub_n", "hub_root"))
-        pairs = (members.join(hubs, "bucket")
-                 .where(F.col("root") != F.col("hub_root"))
-                 .where(100 * F.least("n", "hub_n") >= threshold_pct * F.greatest("n", "hub_n"))
-                 .select("id", "hub_id", "root", "hub_root").distinct())
-        links = materialize(_confirm(pairs, sets, threshold_pct))
-        if roots is None or not links.isEmpty():
-            roots = connected_components(links, roots)
-        members = (members.join(hubs.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
-                   .drop("root", "weight").join(roots.withColumnRenamed("node", "id"), "id", "left")
-                   .withColumn("root", F.coalesce("root", "id")))
-        largest_first = not largest_first
-        weight = F.count(F.lit(1)) * (1 if largest_first else -1)
-        sizes = materialize(members.groupBy("bucket", "root").agg(weight.alias("weight")))
-        unsettled = sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-        sizes = materialize(sizes.join(unsettled, "bucket").drop("parts"))
-        if sizes.isEmpty():
-            return roots
-        members = materialize(members.join(sizes, ["bucket", "root"]))
-        centres *= 16 if largest_first else 1
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
+    pairs = (members.join(hubs.select("bucket", F.col("hub.id").alias("hub_id"), F.col("hub.n").alias("hub_n")), "bucket")
+             .where(F.col("id") != F.col("hub_id"))
+             .where(100 * F.least("n", "hub_n") >= threshold_pct * F.greatest("n", "hub_n"))
+             .select("id", "hub_id").distinct())
+    roots = connected_components(materialize(_confirm(pairs, sets, threshold_pct)))
+    rest = materialize(_compare_clusters(_clusters(members, roots), sets, threshold_pct))
+    return roots if rest.isEmpty() else connected_components(rest, roots)
+
+
+def _clusters(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The documents of components that share buckets with other components:
+    ``id``, ``n``, ``root`` and ``cluster``, the same for all that hang together."""
+    rooted = materialize(members.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                         .select("bucket", "id", "n", F.coalesce("root", "id").alias("root")))
+    least = (rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+             .where("least < most").drop("most"))
+    shared = rooted.join(least, "bucket").select(F.col("root").alias("a"), F.col("least").alias("b")).distinct()
+    joined = connected_components(materialize(shared)).toDF("root", "cluster")
+    joined = joined.union(joined.select("cluster", "cluster").distinct())
+    return materialize(rooted.select("id", "n", "root").distinct().join(joined, "root"))
+
+
+def _compare_clusters(clusters: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """Links between the components of each cluster, as pairs of roots.
+
+    The documents outside the largest component form the rows of a grid and all
+    documents its columns; each cell is a task's work.  Small clusters share one."""
+    parts = clusters.groupBy("cluster", "root").agg(F.sum("n").alias("size"))
+    grids = materialize(parts.groupBy("cluster").agg(
+        F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("largest")))
+    total = grids.agg(F.sum("size")).first()[0] or 0
+    spread = F.xxhash64("id")
+    placed = (clusters.join(grids, "cluster")
+              .withColumn("rows", F.floor((F.col("size") - F.col("largest.size")) / _BLOCK_SHINGLES) + 1)
+              .withColumn("columns", F.floor(F.col("size") / _BLOCK_SHINGLES) + 1)
+              .select("id", "root", (F.col("root") != F.col("largest.root")).alias("outside"), "rows", "columns",
+                      F.pmod(F.xxhash64("cluster"), F.lit(total // _BLOCK_SHINGLES + 1)).alias("share"))
+              .join(sets, "id"))
+    cell = ["share", "row", "column"]
+    outside = (placed.where("outside").withColumn("row", F.pmod(spread, "rows"))
+               .withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1))))
+    others = (placed.withColumn("column", F.pmod(spread, "columns"))
+              .withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))))
+
+    def compare(outside: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(joining_links(outside["root"].to_numpy(), list(outside["shingles"]),
+                                          others["to_root"].to_numpy(), list(others["to_shingles"]), threshold_pct),
+                            columns=["a", "b"], dtype=np.int64)
+
+    # New names, as both sides come from one table.
+    others = others.select(*cell, "root", "shingles").toDF("to_share", "to_row", "to_column", "to_root", "to_shingles")
+    return (outside.select(*cell, "root", "shingles").groupBy(cell)
+            .cogroup(others.groupBy("to_share", "to_row", "to_column"))
+            .applyInPandas(compare, "a long, b long"))
+
+
+def joining_links(roots: np.ndarray, sets: list[np.ndarray], other_roots: np.ndarray, other_sets: list[np.ndarray],
+                  threshold_pct: int) -> list[tuple[int, int]]:
+    """Pairs of roots that similar sets of the two lists link, without those that
+    earlier pairs already join."""
+    if not sets or not other_sets:
+        return []
+    sizes = np.array([len(shingles) for shingles in other_sets])
+    shingles = np.concatenate(other_sets)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    leaders: dict[int, int] = {}
+
+    def leader(root: int) -> int:
+        while root in leaders:
+            root = leaders[root]
+        return root
+
+    links = []
+    for root, own in zip(roots.tolist(), sets, strict=True):
+        first = np.searchsorted(shingles, own)
+        found = np.searchsorted(shingles, own, side="right") - first
+        places = np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)
+        common = np.bincount(owners[places], minlength=len(sizes))
+        similar = 100 * common >= threshold_pct * (len(own) + sizes - common)
+        for other in np.unique(other_roots[similar]).tolist():
+            if leader(root) != leader(other):
+                leaders[leader(root)] = leader(other)
+                links.append((root, other))
+    return links
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
-    """Links between the roots of those pairs whose full shingle sets are
-    similar enough."""
+    """Those pairs whose full shingle sets are similar enough, as links."""
     near = sets.toDF("id", "near")
     far = sets.toDF("hub_id", "far")
     common = F.size(F.array_intersect("near", "far"))
     union = F.size("near") + F.size("far") - common
     return (pairs.join(near, "id").join(far, "hub_id")
             .where(100 * common >= threshold_pct * union)
-            .select(F.col("root").alias("a"), F.col("hub_root").alias("b")))
+            .select(F.col("id").alias("a"), F.col("hub_id").alias("b")))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

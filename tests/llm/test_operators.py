@@ -59,10 +59,10 @@ def rows_by_id(df) -> dict:
     return {row["doc_id"]: row for row in df.collect()}
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_all_pairs(docs, size):
+def groups_by_all_pairs(texts: list[str | None], size: int) -> tuple[dict[int, set], dict[int, int]]:
+    """Shingle sets, and the smallest number that links of similar sets lead to."""
     sets = {}
-    for number, text in enumerate(made_up_texts()):
+    for number, text in enumerate(texts):
         words = split_words(text, lower=True)
         shingles = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
         sets[number] = shingles or ({tuple(words)} if words else set())
@@ -72,6 +72,31 @@ def test_near_duplicates_match_all_pairs(docs, size):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
+    return sets, group
+
+
+@pytest.mark.parametrize("block", [500, 500_000])
+def test_near_duplicates_beyond_the_centre_of_a_group(spark, monkeypatch, block):
+    """Many changed copies of one text, a good part of them too far from it."""
+    draw = random.Random(5)
+    words = [f"w{number}" for number in range(80)]
+    texts = []
+    for _ in range(90):
+        copy = list(words)
+        for place in draw.sample(range(80), draw.randint(0, 9)):
+            copy[place] = f"x{draw.randint(0, 2)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", block)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows_by_id(near_duplicates.near_duplicates(docs, words_per_shingle=2))
+    _, group = groups_by_all_pairs(texts, 2)
+    assert len(set(group.values())) > 1
+    assert {number: row["component_id"] for number, row in found.items()} == group
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_match_all_pairs(docs, size):
+    sets, group = groups_by_all_pairs(made_up_texts(), size)
     found = rows_by_id(near_duplicates.near_duplicates(docs, words_per_shingle=size))
     assert {k: (r.n_shingles, r.component_id, r.kept) for k, r in found.items()} == {
         k: (len(sets[k]), group[k], group[k] == k) for k in sets}
