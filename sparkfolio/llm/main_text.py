@@ -31,8 +31,8 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre "
                    "section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text is never shown, or belongs to a control.
-SILENT = frozenset("script style title noscript template iframe object svg math button select option "
-                   "textarea".split())
+SILENT = frozenset("script style title noscript template iframe object svg annotation annotation-xml button "
+                   "select option textarea".split())
 #: Elements that a new one of the same kind closes, up to the element in which they may nest.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -77,7 +77,12 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._silent:
-            return
+            if self._silent[0] != "option":
+                return
+            if tag not in BLOCKS and tag not in ("option", "optgroup"):
+                self._silent.append(tag)
+                return
+            self._silent.clear()  # an option needs no end tag and holds no blocks
         if tag in SILENT:
             self._silent.append(tag)
         elif tag == "br":
@@ -100,13 +105,16 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # A slash closes nothing in HTML, except in drawings and formulas.
-        if tag not in ("svg", "math"):
+        if tag not in ("svg", "annotation", "annotation-xml"):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._silent:
             del self._silent[self._silent.index(tag):]
-        elif tag == "a":
+            return
+        if self._silent[:1] == ["option"]:  # what ends here began before the option
+            self._silent.clear()
+        if tag == "a":
             self._links = 0
         elif tag in BLOCKS and not self._silent:
             self._leave({tag}, set())

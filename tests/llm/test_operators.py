@@ -276,6 +276,26 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert (found[2].text, found[3].text, found[2].n_chars) == ("", "", 0)
 
 
+@pytest.mark.parametrize("box", [
+    "<datalist id=d><option>Oslo<option><b>Rome</b> old</datalist>", "<datalist id=d><option value=Oslo><option>Rome",
+    "<span><option>Oslo</span>", "<select><option>Oslo<option>Rome</select>", "<option>Oslo</option>"])
+def test_main_text_after_options_without_end_tag(box):
+    page = (f'<body><header><input list=d>{box}</header><article class="post-content"><h1>A title</h1>'
+            '<p>First of all, a sentence that says something.</p></article>')
+    assert main_text.extract([page], main_text.fitted_trees()) == [
+        "A title\n\nFirst of all, a sentence that says something."]
+    blocks = main_text.PageReader(f"{box}<p>Next").blocks
+    assert [text for _, parts in blocks if (text := "".join(parts))] == ["Next"]
+
+
+def test_main_text_keeps_formulas():
+    """As shown: without the source that a formula may carry along."""
+    page = ('<article class="post-content"><p>It is known, of course, that <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m'
+            '</mi></mrow><annotation encoding="application/x-tex">E{=}m</annotation><annotation src="m"/></semantics></math>'
+            ' holds.</p></article>')
+    assert main_text.extract([page], main_text.fitted_trees()) == ["It is known, of course, that E=m holds."]
+
+
 def test_main_text_on_unseen_layouts():
     draw, right, wrong = random.Random(99), 0, 0
     for _ in range(60):
