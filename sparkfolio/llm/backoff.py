@@ -1,13 +1,14 @@
-"""Document scores from a Katz backoff language model over word pairs.
+"""Document scores from a Katz backoff language model.
 
-The model gives a word seen after its predecessor its Good-Turing discounted
-share, and every other word the predecessor's backoff weight times the word's
-own probability.  The weights are exact: for each predecessor the probabilities
-of all words add up to one.
+The model looks at runs of a fixed number of words, the order.  A word seen
+after the words before it gets its Good-Turing discounted share.  Any other word
+gets the backoff weight of those words times its probability after one word
+less, and so on down to the word alone.  The weights are exact: after any words
+the probabilities of all words add up to one.
 
-Documents are dealt into blocks.  A block states its distinct word pairs once,
-the counts are added up in partitioned tables, and each block gets back the
-entries that it asked for, so no task needs the whole model.
+Documents are dealt into blocks.  A block states its distinct runs once, counts
+and probabilities are worked out in partitioned tables, and each block gets back
+the probabilities of its runs, so no task needs the whole model.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.llm.text import hash_words, scramble, split_words
+from sparkfolio.llm.text import hash_words, split_words
 from sparkfolio.session import materialize
 from sparkfolio.sources.tables import read_table
 
@@ -30,7 +31,7 @@ _BLOCK_BYTES = 16_000_000
 
 def discounts(times: dict[int, int]) -> list[float]:
     """Good-Turing discounts for counts from 1 to 5 by Katz's formula, where
-    ``times[c]`` pairs were counted ``c`` times.  Where too few counts make one
+    ``times[c]`` runs were counted ``c`` times.  Where too few counts make one
     useless (not between 0 and 1), half a count is taken off instead."""
     cut = (_DISCOUNTED + 1) * times.get(_DISCOUNTED + 1, 0) / max(times.get(1, 0), 1)
     out = []
@@ -41,104 +42,96 @@ def discounts(times: dict[int, int]) -> list[float]:
     return out
 
 
-def _token_pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    tokens = np.append(hash_words(split_words(text, lower=True)), END)
-    return np.append(START, tokens[:-1]), tokens
+def _distinct_runs(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of tokens of each text, the distinct runs that end in a token
+    (a row per place in the run), the order that sorts all runs, and where in it
+    each distinct one starts."""
+    start = np.full(order - 1, START)
+    tokens = [np.concatenate([start, hash_words(split_words(text, lower=True)), [END]]) for text in texts]
+    sizes = np.array([len(part) - order + 1 for part in tokens])
+    runs = np.stack([np.concatenate([part[place:place + size] for part, size in zip(tokens, sizes, strict=True)])
+                     for place in range(order)])
+    ranks = np.lexsort(runs[::-1])
+    runs = runs[:, ranks]
+    first = np.flatnonzero(np.append(True, (runs[:, 1:] != runs[:, :-1]).any(axis=0)))
+    return sizes, runs[:, first], ranks, first
 
 
-def backoff_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+                   order: int = 3) -> DataFrame:
     """Score all documents with a model of those that are not ``held_out``.
 
-    A text is its words, A-Z lower-cased, and one end token.  Returns a row per
-    input row: the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the
-    training texts have), ``train_tokens``, ``base_score`` (log10 probability by
-    single words, each count raised by one half) and ``score`` (by the model).
+    A text is its words, A-Z lower-cased, and one end token; the model sees each
+    token after the ``order - 1`` before it.  Returns a row per input row: the id,
+    ``held_out``, ``n_tokens``, ``n_known`` (tokens that the training texts have),
+    ``train_tokens``, ``base_score`` (log10 probability by single words, each
+    count raised by one half) and ``score`` (by the model).
 
     Null and empty texts are the end token alone.  Rows with a null id are scored
     and repeated rows are each learned from.  Without any training text every
     word has the same probability.
     """
+    if order < 1:
+        raise ValueError("A model needs an order of at least 1")
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     block = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // _BLOCK_BYTES + 1))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"), block.alias("block"))
-
-    def count_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        before, after = (np.concatenate(part) for part in zip(*map(_token_pairs, frame["text"]), strict=True))
-        learned = np.repeat(~frame["held_out"].to_numpy(bool), [len(split_words(text)) + 1 for text in frame["text"]])
-        order = np.lexsort((after, before))
-        before, after = before[order], after[order]
-        fresh = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
-        return pd.DataFrame({"block": frame["block"].iloc[0], "before": before[fresh].view(np.int64),
-                             "after": after[fresh].view(np.int64),
-                             "n": np.add.reduceat(learned[order].astype(np.int64), fresh)})
-
-    asked = materialize(texts.groupBy("block").applyInPandas(
-        count_pairs, "block long, before long, after long, n long"))
-    pairs = materialize(asked.where("n > 0").groupBy("before", "after").agg(F.sum("n").alias("n")))
-    words = materialize(pairs.groupBy(F.col("after").alias("word")).agg(F.sum("n").alias("count")))
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    words = [f"word{place}" for place in range(order)]
+
+    def count_runs(frame: pd.DataFrame) -> pd.DataFrame:
+        sizes, runs, ranks, first = _distinct_runs(frame["text"], order)
+        learned = np.repeat(~frame["held_out"].to_numpy(bool), sizes)[ranks]
+        return pd.DataFrame({"block": frame["block"].iloc[0], "place": np.arange(len(first)),
+                             "n": np.add.reduceat(learned.astype(np.int64), first)}
+                            | dict(zip(words, runs.view(np.int64), strict=True)))
+
+    asked = texts.groupBy("block").applyInPandas(
+        count_runs, "block long, place int, n long, " + ", ".join(f"{word} long" for word in words))
+    counts = [materialize(asked.groupBy(words).agg(F.sum("n").alias("n")))]
+    for place in range(1, order):
+        counts.append(materialize(counts[-1].groupBy(words[place:]).agg(F.sum("n").alias("n"))))
+    single = counts.pop()
+    total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     scale = total + 0.5 * (distinct + 1)
-    shares = discounts(dict(pairs.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").count().collect()))
-    kept = F.col("n") * F.coalesce(F.get(F.array(*map(F.lit, shares)), (F.col("n") - 1).cast("int")), F.lit(1.0))
-
-    # What is taken off a predecessor's counts is shared by the words not seen
-    # after it, and half a count more, as all its counts may keep their full share.
-    weights = (pairs.withColumn("kept", kept).join(words.withColumnRenamed("word", "after"), "after")
-               .groupBy(F.col("before").alias("word"))
-               .agg((F.sum("n") + 0.5).alias("followed"), F.sum("kept").alias("kept"),
-                    F.sum((F.col("count") + 0.5) / scale).alias("seen")))
-    entries = materialize(words.join(weights, "word", "full")
-                          .withColumn("weight", (1 - F.col("kept") / F.col("followed")) / (1 - F.col("seen"))))
-    wanted = asked.select("block", F.explode(F.array("before", "after")).alias("word")).distinct()
-    # The entries of single words have no second word: 0 stands for it, as a
-    # null would turn the hashes beside it into floats.
-    single_words = wanted.join(entries, "word").select(
-        "block", F.col("word").alias("before"), F.lit(0).cast("long").alias("after"), F.lit(True).alias("single"),
-        F.coalesce("count", F.lit(0)).cast("double").alias("value"), "followed", "weight")
-    word_pairs = (asked.select("block", "before", "after").join(pairs.withColumn("value", kept), ["before", "after"])
-                  .select("block", "before", "after", F.lit(False).alias("single"), "value"))
-    found = single_words.unionByName(word_pairs, allowMissingColumns=True)
+    model = single.select(words[-1], F.col("n").alias("count"), ((F.col("n") + 0.5) / scale).alias("chance"))
+    while counts:
+        model = _longer_runs(counts.pop(), model, words[len(counts):])
+    found = asked.select("block", "place", *words).join(model, words).select("block", "place", "count", "chance")
 
     def score(frame: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        single = model["single"].to_numpy(bool)
-        word_table = _Lookup(model["before"][single].to_numpy(np.int64).view(np.uint64),
-                             model.loc[single, ["value", "followed", "weight"]].to_numpy(float))
-        pair_keys = _pair_key(*(model[name][~single].to_numpy(np.int64).view(np.uint64) for name in ("before", "after")))
-        pair_table = _Lookup(pair_keys, model.loc[~single, ["value"]].to_numpy(float))
-        rows = []
-        for text in frame["text"]:
-            before, after = _token_pairs(text)
-            count = np.nan_to_num(word_table[after][:, 0])
-            base = (count + 0.5) / scale
-            _, followed, weight = word_table[before].T
-            pair = pair_table[_pair_key(before, after)][:, 0]
-            chance = np.where(np.isnan(pair), np.where(np.isnan(weight), 1, weight) * base, pair / followed)
-            rows.append((len(after), np.count_nonzero(count), np.log10(base).sum(), np.log10(chance).sum()))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-        return out.assign(id=frame["id"].to_numpy(), held_out=frame["held_out"].to_numpy(), train_tokens=total)[names]
-
-    names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        sizes, _, ranks, first = _distinct_runs(frame["text"], order)
+        values = np.empty((len(first), 3))
+        count = model["count"].to_numpy()
+        values[model["place"]] = np.stack(
+            [count > 0, np.log10((count + 0.5) / scale), np.log10(model["chance"].to_numpy())], axis=1)
+        each = np.empty((len(ranks), 3))
+        each[ranks] = np.repeat(values, np.diff(first, append=len(ranks)), axis=0)
+        sums = np.add.reduceat(each, np.cumsum(sizes) - sizes)
+        return pd.DataFrame({"id": frame["id"].to_numpy(), "held_out": frame["held_out"].to_numpy(), "n_tokens": sizes,
+                             "n_known": sums[:, 0].astype(np.int64), "train_tokens": total,
+                             "base_score": sums[:, 1], "score": sums[:, 2]})
+
     return (texts.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(
         score, f"id {docs.schema[id_col].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
                "train_tokens long, base_score double, score double").withColumnRenamed("id", id_col))
 
 
-class _Lookup:
-    """Rows of numbers by 64-bit key; keys not there give NaN."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], np.uint64(0))
-        self._values = np.vstack([values[order], np.full((1, values.shape[1]), np.nan)])
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self._keys[:-1], keys)
-        return self._values[np.where(self._keys[place] == keys, place, -1)]
-
-
-def _pair_key(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return scramble(scramble(before) + after)
+def _longer_runs(runs: DataFrame, shorter: DataFrame, words: list[str]) -> DataFrame:
+    """The chance of the last word of each run after the others, from the chances
+    after all but the first of them."""
+    times = runs.where(F.col("n").between(1, _DISCOUNTED + 1)).groupBy("n").count()
+    shares = F.array(*map(F.lit, discounts(dict(times.collect()))))
+    kept = F.col("n") * F.when(F.col("n").between(1, _DISCOUNTED), F.get(shares, (F.col("n") - 1).cast("int"))).otherwise(1.0)
+    runs = materialize(runs.join(shorter, words[1:]).withColumn("kept", kept))
+    # What is taken off the counts after some words is shared by the words not seen
+    # there, and half a count more, as all the counts may keep their full share.
+    before = (runs.where("n > 0").groupBy(words[:-1])
+              .agg((F.sum("n") + 0.5).alias("followed"), (1 - F.sum("kept") / (F.sum("n") + 0.5)).alias("left"),
+                   (1 - F.sum("chance")).alias("unseen")))
+    backed_off = F.col("chance") * F.coalesce(F.col("left") / F.col("unseen"), F.lit(1.0))
+    return runs.join(before, words[:-1], "left").select(
+        *words, "count", F.when(F.col("n") > 0, F.col("kept") / F.col("followed")).otherwise(backed_off).alias("chance"))
 
 
 def run_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -195,7 +195,7 @@ def test_backoff_probabilities_add_up(spark, odd, nothing):
     asked = [f"{before} {after}" for before in "abcdz" for after in "abcdz"]
     rows = [(i, text) for i, text in enumerate(learned)] + [(100 + i, text) for i, text in enumerate([*asked, *"abcdz"])]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r for r in backoff.backoff_scores(frame, F.col("doc_id") >= 100).collect()}
+    found = {r.doc_id: r for r in backoff.backoff_scores(frame, F.col("doc_id") >= 100, order=2).collect()}
     counts = Counter(word for text in learned for word in [*text.split(), "end"])
     total = counts.total()
     assert found[100].train_tokens == total
@@ -213,6 +213,39 @@ def test_backoff_probabilities_add_up(spark, odd, nothing):
     assert backoff.backoff_scores(nothing, F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_matches_a_plain_recursion(spark, monkeypatch, order):
+    monkeypatch.setattr(backoff, "_BLOCK_BYTES", 500)
+    draw = random.Random(order)
+    texts = [" ".join(draw.choices("abcde", [9, 5, 3, 2, 1], k=draw.randint(0, 25))) for _ in range(80)] + ["z a b z", "z"]
+    tokens = [["<"] * (order - 1) + text.split() + [">"] for text in texts]
+    runs = [[tuple(part[end - order + 1:end + 1]) for end in range(order - 1, len(part))] for part in tokens]
+    counts = Counter(run[place:] for own in runs[:60] for run in own for place in range(order))
+    words = {run[0]: n for run, n in counts.items() if len(run) == 1}
+    followers = defaultdict(dict)
+    for run, n in counts.items():
+        followers[run[:-1]][run[-1]] = n
+    shares = {size: backoff.discounts(Counter(n for run, n in counts.items() if len(run) == size))
+              for size in range(2, order + 1)}
+
+    def chance(run: tuple[str, ...]) -> float:
+        if len(run) == 1:
+            return (words.get(run[0], 0) + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+        after = followers.get(run[:-1])
+        if not after:
+            return chance(run[1:])
+        kept = {word: n * (shares[len(run)][n - 1] if n <= 5 else 1) / (sum(after.values()) + 0.5) for word, n in after.items()}
+        if run[-1] in kept:
+            return kept[run[-1]]
+        return (1 - sum(kept.values())) / (1 - sum(chance((*run[1:-1], word)) for word in after)) * chance(run[1:])
+
+    for before in {run[:-1] for own in runs for run in own}:
+        assert sum(chance((*before, word)) for word in [*words, "unknown"]) == pytest.approx(1)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in backoff.backoff_scores(frame, F.col("doc_id") >= 60, order=order).collect()}
+    assert found == pytest.approx({i: sum(math.log10(chance(run)) for run in own) for i, own in enumerate(runs)})
+
+
 def test_quality_learns_held_out_labels(spark, nothing):
     draw = random.Random(2)
     rows, labels = [], []
