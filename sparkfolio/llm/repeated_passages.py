@@ -6,10 +6,9 @@ repeat: of the short word runs inside each window, the one with the least hash
 is its anchor.  Equal windows have equal anchors, neighbouring windows mostly
 share theirs, and one word in eight starts one.
 
-1. Count-min sketch.  Each task counts its anchors by hash cell, and the counts
-   are added up per cell.  The sketch is kept as a table of its non-zero cells,
-   so it has room for any input.  Cells may only count too much: an anchor in a
-   cell with a count of one, and every window that it stands for, is unique.
+1. Count-min sketch.  Each task counts its anchors in a sketch of fixed size, and
+   the sketches are merged.  Cells may only count too much: an anchor with a count
+   of one in any row, and every window that it stands for, is unique.
 2. Anchors estimated repeated are grouped exactly with the words around them as
    far as any window with that anchor reaches.  All but the first of a group lie
    inside a repeated passage.
@@ -30,12 +29,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.llm.text import hash_words, split_words, window_hashes
+from sparkfolio.llm.text import hash_words, scramble, split_words, window_hashes
 from sparkfolio.session import materialize
 from sparkfolio.sources.tables import read_table
 
 #: Words in an anchor; fewer make anchors that repeat by chance, more make more anchors.
 ANCHOR_WORDS = 6
+#: Cells of a sketch that are merged together.
+_MERGED_CELLS = 1 << 20
 _PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
 
@@ -49,8 +50,53 @@ def window_anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndar
     return runs, choices.argmin(axis=1) + np.arange(len(choices))
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 20) -> DataFrame:
+def _sketch_cells(anchors: np.ndarray, width: int, depth: int) -> np.ndarray:
+    """The cell of each anchor in each row of a sketch, numbered through all rows."""
+    return np.stack([(scramble(anchors + np.uint64(row)) % np.uint64(width)).astype(np.int64) + row * width
+                     for row in range(depth)])
+
+
+def sketch_anchors(texts: DataFrame, window: int, width: int, depth: int) -> np.ndarray:
+    """A count-min sketch of the anchors in the column ``text``, as one bit per
+    cell: whether it counted more than one.  Cells stop counting at two."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(depth * width, np.uint8)
+        for frame in frames:
+            found = [np.empty(0, np.uint64)]
+            for text in frame["text"]:
+                runs, chosen = window_anchors(hash_words(split_words(text)), window)
+                found.append(runs[_distinct_ordered(chosen)])
+            for cells in _sketch_cells(np.concatenate(found), width, depth):
+                cells.sort()
+                first = np.flatnonzero(np.diff(cells, prepend=-1))
+                seen = np.diff(first, append=len(cells))
+                counts[cells[first]] = np.minimum(counts[cells[first]] + seen, 2)
+        parts = {start // _MERGED_CELLS: counts[start:start + _MERGED_CELLS] for start in range(0, len(counts), _MERGED_CELLS)}
+        rows = [(number, np.packbits(part > 0).tobytes(), np.packbits(part > 1).tobytes())
+                for number, part in parts.items() if part.any()]
+        yield pd.DataFrame(rows, columns=["part", "once", "twice"])
+
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for frame in frames:
+            for number, *planes in frame.itertuples(index=False):
+                once, twice = (np.frombuffer(plane, np.uint8) for plane in planes)
+                if number in merged:
+                    before, repeated = merged[number]
+                    once, twice = before | once, repeated | twice | (before & once)
+                merged[number] = once, twice
+        yield pd.DataFrame([(number, twice.tobytes()) for number, (_, twice) in merged.items()], columns=["part", "twice"])
+
+    bits = np.zeros(-(-depth * width // 8), np.uint8)
+    for number, twice in (texts.select("text").mapInPandas(count, "part int, once binary, twice binary")
+                          .repartition("part").mapInPandas(merge, "part int, twice binary").collect()):
+        start = number * _MERGED_CELLS // 8
+        bits[start:start + len(twice)] = np.frombuffer(twice, np.uint8)
+    return bits
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
+                             sketch_width: int = 1 << 25, sketch_depth: int = 2) -> DataFrame:
     """Cut every word covered by a window that also starts earlier: in a document
     with a smaller id, or before in the same one.
 
@@ -59,6 +105,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     judged on the texts as given.  A text that loses nothing stays as it is;
     null stays null, with no words.  Documents with a null id are neither cut nor
     compared, and rows that repeat an id count as one document.
+
+    The sketch has ``sketch_depth`` rows of ``sketch_width`` cells.  One that is
+    small for the input lets more unique anchors through to the exact passes; the
+    result is the same.
     """
     if window <= ANCHOR_WORDS:
         raise ValueError(f"A window needs more than {ANCHOR_WORDS} words")
@@ -66,16 +116,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "id IS NOT NULL AND text IS NOT NULL")
     reach = window - ANCHOR_WORDS
 
-    def count_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [np.empty(0, np.uint64)]
-            for text in frame["text"]:
-                runs, chosen = window_anchors(hash_words(split_words(text)), window)
-                found.append(runs[_distinct_ordered(chosen)])
-            cells = np.sort(np.concatenate(found))
-            first = _distinct_ordered(np.searchsorted(cells, cells))
-            yield pd.DataFrame({"cell": cells[first].view(np.int64),
-                                "seen": np.diff(first, append=len(cells)).astype(np.int32)})
+    repeated = sketch_anchors(texts, window, sketch_width, sketch_depth)
 
     def find_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         padding = np.zeros(reach, np.uint64)
@@ -85,20 +126,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 hashes = hash_words(split_words(text))
                 runs, chosen = window_anchors(hashes, window)
                 starts = _distinct_ordered(chosen)
+                cells = _sketch_cells(runs[starts], sketch_width, sketch_depth)
+                starts = starts[(repeated[cells >> 3] << (cells & 7) & 128 > 0).all(axis=0)]
+                if not len(starts):
+                    parts.append((runs[:0], runs[:0], starts))
+                    continue
                 around = window_hashes(np.concatenate([padding, hashes, padding]), window + reach)
                 parts.append((runs[starts], around[starts], starts))
-            yield _columns(frame["id"], parts, ["cell", "around", "start"])
-
-    sketch = (texts.mapInPandas(count_cells, "cell long, seen int")
-              .groupBy("cell").agg(F.sum("seen").alias("seen")).where("seen > 1").select("cell"))
-    anchors = materialize(texts.mapInPandas(find_anchors, "cell long, around long, id long, start int")
-                          .join(materialize(sketch), "cell"))
-    firsts = materialize(anchors.groupBy("cell", "around").agg(F.min(F.struct("id", "start")).alias("first")))
-    inside = _later(anchors, firsts, ["cell", "around"]).select(
+            yield _columns(frame["id"], parts, ["anchor", "around", "start"])
+
+    anchors = materialize(texts.mapInPandas(find_anchors, "anchor long, around long, id long, start int"))
+    firsts = materialize(anchors.groupBy("anchor", "around").agg(F.min(F.struct("id", "start")).alias("first")))
+    inside = _later(anchors, firsts, ["anchor", "around"]).select(
         "id", (F.col("start") - reach).alias("start"), (F.col("start") + window).alias("stop"))
 
-    edges = firsts.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
-    places = (firsts.join(edges, "cell").groupBy(F.col("first.id").alias("id"))
+    edges = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    places = (firsts.join(edges, "anchor").groupBy(F.col("first.id").alias("id"))
               .agg(F.collect_set("first.start").alias("starts")))
 
     def edge_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,13 +152,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 runs, chosen = window_anchors(hashes, window)
                 at = np.flatnonzero(np.isin(chosen, starts))
                 parts.append((runs[chosen[at]], window_hashes(hashes, window)[at], at))
-            yield _columns(frame["id"], parts, ["cell", "words", "start"])
+            yield _columns(frame["id"], parts, ["anchor", "words", "start"])
 
     windows = materialize(texts.join(places, "id").mapInPandas(
-        edge_windows, "cell long, words long, id long, start int"))
-    first_windows = materialize(windows.groupBy("cell", "words").agg(
+        edge_windows, "anchor long, words long, id long, start int"))
+    first_windows = materialize(windows.groupBy("anchor", "words").agg(
         F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    edge = _later(windows, first_windows, ["cell", "words"]).select(
+    edge = _later(windows, first_windows, ["anchor", "words"]).select(
         "id", "start", (F.col("start") + window).alias("stop"))
     spans = (inside.union(edge).groupBy(F.col("id").alias("_span_id"))
              .agg(F.collect_set(F.struct("start", "stop")).alias("_spans")))

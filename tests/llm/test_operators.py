@@ -109,7 +109,8 @@ def test_near_duplicates_odd_rows(odd, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
-def test_repeated_passages_match_all_windows(docs):
+@pytest.mark.parametrize("sketch", [{}, {"sketch_width": 5, "sketch_depth": 1}, {"sketch_width": 3001, "sketch_depth": 3}])
+def test_repeated_passages_match_all_windows(docs, sketch):
     seen, expected = set(), {}
     for number, text in enumerate(made_up_texts()):
         words = split_words(text)
@@ -120,13 +121,25 @@ def test_repeated_passages_match_all_windows(docs):
                 covered[start:start + 20] = [True] * 20
             seen.add(window)
         expected[number] = [word for word, gone in zip(words, covered) if not gone], len(words), sum(covered)
-    found = rows_by_id(repeated_passages.remove_repeated_passages(docs))
+    found = rows_by_id(repeated_passages.remove_repeated_passages(docs, **sketch))
     assert {k: (split_words(r.text), r.n_words, r.n_removed) for k, r in found.items()} == expected
     assert found[0].id == "x" and found[62].text is not None
     assert [r.text for r in found.values() if r.n_removed == 0] == [
         made_up_texts()[k] for k, r in found.items() if r.n_removed == 0]
 
 
+def test_merged_sketch_has_a_fixed_size_and_counts_all_anchors(docs, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_MERGED_CELLS", 1024)
+    counts = np.zeros((2, 3001), int)
+    for text in made_up_texts():
+        runs, chosen = repeated_passages.window_anchors(hash_words(split_words(text)), 20)
+        for row, cells in enumerate(repeated_passages._sketch_cells(runs[np.unique(chosen)], 3001, 2)):
+            np.add.at(counts[row], cells - row * 3001, 1)
+    for parts in (1, 7):
+        bits = repeated_passages.sketch_anchors(docs.repartition(parts), 20, 3001, 2)
+        assert bits.tolist() == np.packbits(counts.ravel() > 1).tolist()
+
+
 def test_repeated_passages_odd_rows(odd, nothing):
     assert repeated_passages.remove_repeated_passages(odd).count() == 4
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
