@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, calendar_label, parse_date
@@ -29,7 +29,7 @@ from sparkfolio.operators.rates import rate_by, rate_by_bins
 from sparkfolio.operators.sampling import sample_rows
 from sparkfolio.operators.summary import (approx_percentiles, describe, percentile_of,
                                           trim_to_percentile)
-from sparkfolio.session import source_tag, work_dir
+from sparkfolio.session import materialize, source_tag, work_dir
 from sparkfolio.sources import schemas
 from sparkfolio.sources.files import write_csv
 from sparkfolio.sources.tables import conform, read_table
@@ -422,6 +422,24 @@ def weather_repeats(weather: DataFrame) -> DataFrame:
                             ["station", "date"], ignore=["id"])
 
 
+def knock_on_delays(clean: DataFrame, threshold: float = 15) -> DataFrame:
+    """Flights whose aircraft had just flown in, with the delay it arrived with and
+    the delay it left with; ``knock_on`` is 1 when both exceed ``threshold``.
+
+    Flights delivered repeatedly count once.  An aircraft's day is ordered by
+    scheduled departure, and a flight counts when the one directly before it went to
+    its origin.  The window holds one aircraft's flights of one day."""
+    known = clean.where("tail_num IS NOT NULL AND crs_dep_time IS NOT NULL")
+    once = known.groupBy(*[name for name in known.columns if name != "id"]).agg(F.min("id").alias("id"))
+    day = Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy("crs_dep_time", "id")
+    before = F.lag(F.struct("id", "dest_airport_id", "arr_delay_new")).over(day)
+    late = (F.col("before.arr_delay_new") > threshold) & (F.col("dep_delay") > threshold)
+    return (once.withColumn("before", before).where(F.col("before.dest_airport_id") == F.col("origin_airport_id"))
+            .select("id", F.col("before.id").alias("previous_id"), "tail_num",
+                    F.col("before.arr_delay_new").alias("inbound_delay"), "dep_delay",
+                    F.when(late, 1).otherwise(0).alias("knock_on")))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of tables
 # --------------------------------------------------------------------------
@@ -454,7 +472,7 @@ def run_clean_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_flight_analysis_base(spark: SparkSession, folder: str) -> DataFrame:
     """The working flight set, also saved as CSV for later analyses."""
-    base = _base(spark, folder)
+    base = materialize(_base(spark, folder))
     write_csv(base, work_dir(spark, "flight_analysis_base", source_tag(folder)))
     return base
 
@@ -499,6 +517,10 @@ def run_delay_causes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return delay_causes_by_carrier(_clean(spark, folder))
 
 
+def run_knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return knock_on_delays(_clean(spark, folder))
+
+
 def run_distance_profile(spark: SparkSession, folder: str) -> DataFrame:
     return distance_profile(_clean(spark, folder))
 
@@ -533,7 +555,7 @@ def run_aircraft_latest_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_flights_with_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """Working flights with aircraft age, also saved as CSV."""
-    out = _with_aircraft(spark, folder)
+    out = materialize(_with_aircraft(spark, folder))
     write_csv(out, work_dir(spark, "flights_with_aircraft", source_tag(folder)))
     return out
 

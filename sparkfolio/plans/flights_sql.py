@@ -259,3 +259,16 @@ _WEATHER_REST = [n for n, _ in schemas.fields(schemas.AIRPORT_WEATHER)
 WEATHER_REPEATS_SQL = f"""SELECT station, date, CAST(count(*) AS BIGINT) AS rows,
        count(DISTINCT row({', '.join(_WEATHER_REST)})) = 1 AS identical
 FROM airport_weather GROUP BY station, date HAVING count(*) > 1"""
+
+_CLEAN_REST = [n.replace("dep_delay_new", "dep_delay") for n in _REST]
+
+# Flights after their aircraft's own arrival, and whether both were late.
+KNOCK_ON_DELAYS_SQL = f"""WITH c AS ({CLEAN_FLIGHTS_SQL}),
+o AS (SELECT min(id) AS id, {', '.join(_CLEAN_REST)} FROM c
+      WHERE tail_num IS NOT NULL AND crs_dep_time IS NOT NULL GROUP BY {', '.join(_CLEAN_REST)}),
+w AS (SELECT *, lag(id) OVER d AS previous_id, lag(dest_airport_id) OVER d AS came_from,
+             lag(arr_delay_new) OVER d AS inbound_delay
+      FROM o WINDOW d AS (PARTITION BY tail_num, year, month, day_of_month ORDER BY crs_dep_time, id))
+SELECT id, previous_id, tail_num, inbound_delay, dep_delay,
+       CASE WHEN inbound_delay > 15 AND dep_delay > 15 THEN 1 ELSE 0 END AS knock_on
+FROM w WHERE came_from = origin_airport_id"""

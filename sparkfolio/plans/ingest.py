@@ -9,6 +9,7 @@ rewrites touch only their own folders.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from sparkfolio.functions.dates import month_series
 from sparkfolio.plans.flights import airport_dimension
 from sparkfolio.session import source_tag, work_dir
 from sparkfolio.sources import schemas
-from sparkfolio.sources.catalog import replace_table
+from sparkfolio.sources.catalog import append_load, replace_table
+from sparkfolio.sources.files import read_json_records, read_landed_csv
 from sparkfolio.sources.tables import conform, read_table
 
 log = logging.getLogger(__name__)
@@ -70,37 +72,96 @@ def load_flight_table(flight: DataFrame, name: str, path: str) -> DataFrame:
     return stored.select(*FLIGHT_COLUMNS)
 
 
-def _committed_months(spark: SparkSession, log_path: str) -> set[tuple[int, int]]:
+def load_landed_flights(spark: SparkSession, landed: str, name: str, path: str, load: str = "all") -> int:
+    """Append the landed CSV files under ``landed`` to flight table ``name`` as one
+    load, and return the rows it added: none if it was added before.  A load that
+    differs from its files in row count stops the job."""
+    return _append_landed(spark, landed, name, path, load)[1]
+
+
+def _append_landed(spark: SparkSession, landed: str, name: str, path: str, load: str) -> tuple[int, int]:
+    """The rows in the landed files, and how many of them the load added."""
+    rows = read_landed_csv(spark, landed, schemas.FLIGHT)
+    added, in_files = append_load(rows, name, path, load), rows.count()
+    if added not in (0, in_files):
+        raise RuntimeError(f"{name}: load {load} has {added} rows, its files have {in_files}")
+    return in_files, added
+
+
+def append_flight_deliveries(spark: SparkSession, deliveries: Sequence[tuple[int, str]], name: str,
+                             path: str) -> DataFrame:
+    """Append deliveries, given as year and folder, to flight table ``name`` in this
+    order.  A year that is there already adds nothing.  Returns a row per delivery:
+    ``load_no``, ``year``, ``rows_landed``, ``rows_added``, and the table's rows and
+    distinct ids afterwards."""
+    entries = []
+    for number, (year, landed) in enumerate(deliveries, start=1):
+        in_files, added = _append_landed(spark, landed, name, path, str(year))
+        rows, ids = spark.table(name).agg(F.count(F.lit(1)), F.count_distinct("id")).first()
+        entries.append((number, year, in_files, added, rows, ids))
+        log.info("load %d (%d): %d of %d rows added", number, year, added, in_files)
+    return spark.createDataFrame(entries, "load_no int, year bigint, rows_landed bigint, rows_added bigint, "
+                                          "table_rows bigint, table_ids bigint")
+
+
+def load_weather_responses(spark: SparkSession, landed: str) -> DataFrame:
+    """The records of all monthly weather responses under ``landed``, as one extract."""
+    return read_json_records(spark, landed, schemas.AIRPORT_WEATHER.removeprefix("id BIGINT, "))
+
+
+def _committed_months(spark: SparkSession, log_path: str) -> dict[tuple[int, int], tuple]:
+    """The fingerprint that each month was last committed with."""
     try:
-        done = spark.read.parquet(log_path).select("year", "month").collect()
+        entries = spark.read.parquet(log_path)
     except AnalysisException:
-        return set()
-    return {(int(r["year"]), int(r["month"])) for r in done}
+        return {}
+    latest = entries.groupBy("year", "month").agg(F.max_by(F.struct("rows", "hashes"), "committed_at").alias("last"))
+    return {(row["year"], row["month"]): tuple(row["last"]) for row in latest.collect()}
+
 
+def month_fingerprints(flight: DataFrame) -> DataFrame:
+    """Per month the number of ``rows`` and the sum of their ``hashes``: equal for
+    equal rows in any order, and almost surely different for any others."""
+    hashes = F.sum(F.xxhash64(*flight.columns).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return flight.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"), hashes.alias("hashes"))
 
-def monthly_flight_backfill(flight: DataFrame, target: str, log_path: str,
-                            start: str = "2019-01", stop: str = "2020-04") -> DataFrame:
-    """Load flights month by month into a table partitioned by year and month.
 
-    Each month is written as one unit by a dynamic partition overwrite of its
-    own folder, then recorded in the commit log at ``log_path``.  A restarted
-    run skips committed months; a month interrupted before its commit is
-    written again from scratch, so no month is ever partly or twice present.
-    Returns, per month of the range, the rows stored for it.
+def monthly_flight_backfill(flight: DataFrame, target: str, log_path: str, start: str = "2019-01",
+                            stop: str = "2020-04", reload: Sequence[tuple[int, int]] = ()) -> DataFrame:
+    """Load the months of a range into a table partitioned by year and month.
+
+    All months without a commit are written in one pass over the flights, each to
+    its own folder, and then recorded in the commit log at ``log_path`` with a
+    fingerprint of their rows.  A restarted run skips committed months and writes
+    the others again from scratch, so no month is ever partly or twice present.
+
+    A committed month whose source has changed since is named in the log output and
+    left as it is, unless ``reload`` lists it as (year, month).  Returns, per month
+    of the range, the rows stored for it.
     """
     spark = flight.sparkSession
     months = month_series(start, stop)
     done = _committed_months(spark, log_path)
-    rows = conform(flight, schemas.FLIGHT)
+    rows = conform(flight, schemas.FLIGHT).where((_ym() >= _ym_value(start)) & (_ym() < _ym_value(stop)))
+    prints = {(row["year"], row["month"]): (row["rows"], row["hashes"]) for row in month_fingerprints(rows).collect()}
+    nothing = (0, None)
     for year, month in months:
-        if (year, month) in done:
-            continue
-        part = rows.where((F.col("year") == year) & (F.col("month") == month))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if (year, month) in done and done[year, month] != prints.get((year, month), nothing):
+            log.warning("%04d-%02d was committed with %d rows; its source now has %d, or others", year, month,
+                        done[year, month][0], prints.get((year, month), nothing)[0])
+    new = [month for month in months if month not in done]
+    if new:
+        (rows.where(_ym().isin([year * 100 + month for year, month in new]))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "month").parquet(target))
-        (spark.createDataFrame([(year, month)], "year bigint, month bigint")
-              .write.mode("append").parquet(log_path))
-        log.info("committed %04d-%02d", year, month)
+    again = [month for month in months if month in done and month in set(reload)]
+    for year, month in again:
+        (rows.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
+             .write.mode("overwrite").parquet(f"{target}/year={year}/month={month}"))
+    if new or again:
+        entries = [(*month, *prints.get(month, nothing)) for month in [*new, *again]]
+        (spark.createDataFrame(entries, "year bigint, month bigint, rows bigint, hashes decimal(38,0)")
+              .withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_path))
     grid = spark.createDataFrame(months, "year bigint, month bigint")
     try:
         stored = (spark.read.parquet(target).groupBy("year", "month")
@@ -157,7 +218,7 @@ def run_load_flight_table(spark: SparkSession, folder: str) -> DataFrame:
 def run_monthly_flight_backfill(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "backfill", source_tag(folder))
     return monthly_flight_backfill(read_table(spark, folder, "flight"),
-                                   f"{root}/flight", f"{root}/_commits")
+                                   f"{root}/flight", f"{root}/_month_commits")
 
 
 def run_load_reference_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,3 +99,11 @@ EXPIRED_CARDS_SQL = """SELECT c.client_id, k.card_id, CAST(k.issued + INTERVAL 3
 FROM card k JOIN disp d ON d.disp_id = k.disp_id JOIN client c ON c.client_id = d.client_id
 JOIN district dt ON dt.district_id = c.district_id
 WHERE CAST(k.issued + INTERVAL 3 YEAR AS DATE) < DATE '1998-04-19'"""
+
+# Instalments due per calendar month.
+REPAYMENT_CALENDAR_SQL = """WITH due AS (
+  SELECT date_trunc('month', date) + to_months(CAST(k AS INTEGER)) AS m, payments, status
+  FROM (SELECT *, unnest(range(1, duration + 1)) AS k FROM loan WHERE duration > 0))
+SELECT year(m) AS year, month(m) AS month, count(*) AS instalments, CAST(sum(payments) AS BIGINT) AS amount_due,
+       CAST(sum(CASE WHEN status IN ('B', 'D') THEN payments ELSE 0 END) AS BIGINT) AS unpaid_due
+FROM due GROUP BY m"""

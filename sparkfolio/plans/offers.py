@@ -1,21 +1,20 @@
 """Job offers extracted from saved search-result pages.
 
-Pages are selected on the JVM: the latest fetch of each (crawl, search term,
-page) counts, and per crawl and term only the pages before the first page
-without a listing (and up to page 99) are kept.  Only those pages cross to
-Python, where ``mapInPandas`` turns each page into one row per offer with the
-standard-library parser; salary text is parsed back on the JVM.  Everything
-after that is built-in DataFrame operations.
+Each page is read once, by the standard-library parser in a Pandas UDF, which says
+whether the page has a listing and what offers that holds.  The rest works on these
+small rows with built-in operations: the latest fetch of each (crawl, search term,
+page) counts, and per crawl and term only the pages before the first page without a
+listing (and up to page 99) are kept.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import html as _html
@@ -43,27 +42,9 @@ OFFER_COLUMNS = ["offer_id", "crawl_id", "job", "page", "position", "name", "com
                  "run_date"]
 
 # ---------------------------------------------------------------------------
-# Page selection (JVM side)
+# Page selection
 # ---------------------------------------------------------------------------
 
-_LIST_START = r"<nfj-postings-list(?=[\s>/])"
-_CONTAINER = r"(?i:<div)\s[^>]*(?i:class)\s*=\s*[\"']?[^\"'>]*(?<![\w-])list-container(?![\w-])"
-
-
-def has_listing(html) -> Column:
-    """Whether any ``nfj-postings-list`` element of a page contains a div whose
-    class list includes ``list-container``."""
-    h = F.col(html) if isinstance(html, str) else html
-    lists = F.slice(F.split(h, _LIST_START), 2, 1_000_000)
-    return F.exists(lists, lambda part: F.substring_index(part, "</nfj-postings-list", 1).rlike(_CONTAINER))
-
-
-def page_index(pages: DataFrame) -> DataFrame:
-    """Page keys, fetch time and listing flag, without the page text."""
-    return pages.select("page_id", "crawl_id", "job", "page", "fetched_at",
-                        has_listing("html").alias("has_listing"))
-
-
 def pages_with_offers_from_index(index: DataFrame, max_page: int = 99) -> DataFrame:
     """``pages_with_offers`` over a page index (see ``page_index``).
 
@@ -82,16 +63,15 @@ def pages_with_offers_from_index(index: DataFrame, max_page: int = 99) -> DataFr
 def pages_with_offers(pages: DataFrame, max_page: int = 99) -> DataFrame:
     """Per crawl and search term, the counted pages before the first counted
     page without a listing, up to ``max_page``."""
-    return pages_with_offers_from_index(page_index(pages), max_page)
+    return pages_with_offers_from_index(materialize(scan_pages(pages).drop("offers")), max_page)
 
 
 # ---------------------------------------------------------------------------
 # Offer extraction (Python, one page at a time)
 # ---------------------------------------------------------------------------
 
-_EXTRACT_SCHEMA = ("page_id bigint, crawl_id bigint, job string, page int, run_date date, "
-                   "position int, name string, company string, technology string, "
-                   "location string, salary_text string")
+_OFFER_FIELDS = ("position int, name string, company string, technology string, location string, "
+                 "salary_text string")
 
 
 def _is_technology(e: Element) -> bool:
@@ -109,11 +89,17 @@ def _salary_span(offer: Element) -> Element | None:
     return None
 
 
-def listing_offers(html: str) -> list[tuple]:
+def listing_offers(html: str | None) -> list[tuple]:
     """``(position, name, company, technology, location, salary_text)`` for
     each direct ``a`` child of each listing container of a page, numbered
     throughout the page.  Every field is read inside its own offer; a missing
     element gives None."""
+    return read_listing(html)[1]
+
+
+def read_listing(html: str | None) -> tuple[bool, list[tuple]]:
+    """Whether a page has a listing, which is a container inside a list element, and
+    its ``listing_offers``."""
     root = parse_html(html)
     out: list[tuple] = []
     seen: set[Element] = set()
@@ -131,34 +117,33 @@ def listing_offers(html: str) -> list[tuple]:
                     clean_text(offer.find(lambda e: e.has_classes("tw-text-ellipsis", "tw-text-right"))),
                     clean_text(_salary_span(offer)),
                 ))
-    return out
-
-
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    fields = ["position", "name", "company", "technology", "location", "salary_text"]
-    meta = ["page_id", "crawl_id", "job", "page", "run_date"]
-    for batch in batches:
-        rows = []
-        for rec in batch.itertuples(index=False):
-            for offer in listing_offers(rec.html):
-                rows.append((rec.page_id, rec.crawl_id, rec.job, rec.page, rec.run_date, *offer))
-        out = pd.DataFrame(rows, columns=meta + fields)
-        yield out.astype({"page_id": "int64", "crawl_id": "int64", "page": "int32",
-                          "position": "int32"})
+    return bool(seen), out
 
 
-def extract_offers(pages: DataFrame) -> DataFrame:
-    """One row per offer of the given pages (columns page_id, crawl_id, job,
-    page, fetched_at, html): its position on the page and raw fields.
+def scan_pages(pages: DataFrame) -> DataFrame:
+    """Read each page once: its keys, fetch time, ``has_listing`` and ``offers``.
 
     The parsing code is shipped to the Python workers by value, so executors
     need only PySpark and pandas, not this package.
     """
     cloudpickle.register_pickle_by_value(_html)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    src = pages.select("page_id", "crawl_id", "job", "page",
-                       F.to_date("fetched_at").alias("run_date"), "html")
-    return src.mapInPandas(_extract_batches, _EXTRACT_SCHEMA)
+    fields = [field.split()[0] for field in _OFFER_FIELDS.split(", ")]
+
+    @F.pandas_udf(f"has_listing boolean, offers array<struct<{_OFFER_FIELDS.replace(' ', ':').replace(',:', ',')}>>")
+    def read(html: pd.Series) -> pd.DataFrame:
+        found = [read_listing(page) for page in html]
+        return pd.DataFrame({"has_listing": [has for has, _ in found],
+                             "offers": [[dict(zip(fields, offer)) for offer in some] for _, some in found]})
+
+    keys = ["page_id", "crawl_id", "job", "page", "fetched_at"]
+    return pages.select(*keys, read("html").alias("_read")).select(*keys, "_read.has_listing", "_read.offers")
+
+
+def extracted_offers(scanned: DataFrame) -> DataFrame:
+    """One row per offer of scanned pages: its position on the page and raw fields."""
+    return scanned.select("page_id", "crawl_id", "job", "page", F.to_date("fetched_at").alias("run_date"),
+                          F.inline("offers"))
 
 
 def offers_from_extract(extracted: DataFrame) -> DataFrame:
@@ -175,21 +160,34 @@ def offers_from_extract(extracted: DataFrame) -> DataFrame:
 def offers_table(pages: DataFrame) -> DataFrame:
     """Offers of the selected pages as a flat table.
 
-    The page index (keys, fetch time, listing flag) is computed in one pass
-    over the page text and materialised.  Offers are extracted where the pages
-    are read, and only these small rows are then matched with the selected
-    page ids, so page text is never shuffled.
+    The pages are read once, and what they hold is materialised, so page text is
+    neither parsed twice nor shuffled.
     """
-    index = materialize(page_index(pages))
-    kept = pages_with_offers_from_index(index).select("page_id")
-    found = extract_offers(pages.where(has_listing("html")))
-    return offers_from_extract(found.join(kept, "page_id", "left_semi"))
+    scanned = materialize(scan_pages(pages))
+    kept = pages_with_offers_from_index(scanned.drop("offers")).select("page_id")
+    return offers_from_extract(extracted_offers(scanned.join(kept, "page_id", "left_semi")))
+
+
+def offers_from_saved_pages(pages: DataFrame) -> DataFrame:
+    """The offers of pages saved as files (``crawl_id``, ``job``, ``page``, ``html``;
+    see ``read_html_pages``), by the same rules.  There is one file per page and no
+    fetch time, so the rows have neither ``offer_id`` nor ``run_date``."""
+    numbered = pages.select(F.monotonically_increasing_id().alias("page_id"), "*",
+                            F.lit(None).cast("timestamp_ntz").alias("fetched_at"))
+    return offers_table(numbered).drop("offer_id", "run_date")
 
 
 # ---------------------------------------------------------------------------
 # Cleaning and analyses
 # ---------------------------------------------------------------------------
 
+def suggested_salary_range(clean: DataFrame) -> DataFrame:
+    """Per role the number of offers and the medians of both ends of their ranges.
+    Salaries are few distinct values, which is all that the exact median keeps."""
+    return clean.groupBy("job").agg(F.count(F.lit(1)).alias("offers"), F.median("salary_low").alias("range_low"),
+                                    F.median("salary_high").alias("range_high"))
+
+
 def foreign_currency_offers(offers: DataFrame) -> DataFrame:
     """Offers priced in a currency other than PLN."""
     c = F.col("salary_currency")
@@ -328,6 +326,10 @@ def run_clean_offers(spark: SparkSession, folder: str) -> DataFrame:
     return clean
 
 
+def run_suggested_salary_range(spark: SparkSession, folder: str) -> DataFrame:
+    return suggested_salary_range(_clean(spark, folder))
+
+
 def run_offers_per_job(spark: SparkSession, folder: str) -> DataFrame:
     return offers_per_job(_clean(spark, folder))
 

@@ -47,21 +47,39 @@ def replace_table(df: DataFrame, name: str, path: str,
     return spark.read.schema(df.schema).parquet(version).select(*[F.col(_quote(f.name)) for f in fields])
 
 
-def append_table(df: DataFrame, name: str, path: str,
-                 partition_by: Sequence[str] = ()) -> None:
-    """Append rows to table ``name`` by column name, creating it if needed."""
-    writer = df.write.mode("append").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def append_load(df: DataFrame, name: str, path: str, load: str, id_col: str = "id") -> int:
+    """Append ``df`` to table ``name`` as the load named ``load``, with new ids, and
+    return how many rows that added.
+
+    A load is a partition of the table.  Its rows are written to a new folder under
+    ``path``, and only once they are complete does the catalog get the partition: a
+    load that stops leaves the table as it was.  Repeating one that was added adds
+    nothing.  The first load makes the table; it has the column ``load`` besides
+    those of ``df``.
+
+    Ids go on from the greatest one in the table, in steps that leave every task its
+    own range, so a task that is run again gives no id twice.  They have gaps.  Loads
+    of one table must follow each other.
+    """
+    spark = df.sparkSession
+    rows = df.drop("load")
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({columns}, load STRING) USING parquet "
+                  f"PARTITIONED BY (load) LOCATION '{path}/loads'")
+    table = spark.table(name)
+    partition = "load = '{}'".format(load.replace("\\", "\\\\").replace("'", "\\'"))
+    if spark.sql(f"SHOW PARTITIONS {_quote(name)} PARTITION ({partition})").count():
+        return 0
+    next_id = table.agg(F.coalesce(F.max(id_col) + 1, F.lit(1))).first()[0]
+    version = f"{path}/{run_id()}"
+    rows.withColumn(id_col, F.monotonically_increasing_id() + next_id).write.parquet(version)
+    added = spark.read.schema(rows.schema).parquet(version).count()
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD PARTITION ({partition}) LOCATION '{version}'")
+    return added
 
 
 def publish_view(spark: SparkSession, name: str, query: str, temporary: bool = False) -> None:
     """Name a SQL query as a view, replacing an earlier definition."""
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {_quote(name)} AS {query}")
-
-
-def read_table_back(spark: SparkSession, name: str) -> DataFrame:
-    """The rows of a catalog table or view."""
-    return spark.table(name)

@@ -27,13 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def nan_to_null(column: str) -> F.Column:
-    """A double column with NaN turned into NULL (Spark counts NaN otherwise,
-    and treats it as greater than every number)."""
-    c = F.col(column)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def conform(df: DataFrame, ddl: str, nan_as_null: bool = True) -> DataFrame:
     """Fit ``df`` to a declared schema.
 
@@ -53,9 +46,3 @@ def conform(df: DataFrame, ddl: str, nan_as_null: bool = True) -> DataFrame:
             col = F.lit(None).cast(field.dataType)
         out.append(col.alias(field.name))
     return df.select(*out)
-
-
-def read_conformed(spark: SparkSession, folder: str, name: str,
-                   nan_as_null: bool = True) -> DataFrame:
-    """Read a table and fit it to its declared schema."""
-    return conform(read_table(spark, folder, name), schemas.DECLARED[name], nan_as_null)

@@ -15,9 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.plans.offers import extract_offers, has_listing, offers_from_extract
-from sparkfolio.plans.offers import pages_with_offers_from_index
-from sparkfolio.session import source_tag, work_dir
+from sparkfolio.plans.offers import (extracted_offers, offers_from_extract, pages_with_offers_from_index,
+                                     scan_pages)
+from sparkfolio.session import materialize, source_tag, work_dir
 from sparkfolio.streaming.sources import table_stream
 
 _INDEX_DDL = ("page_id bigint, crawl_id bigint, job string, page int, "
@@ -29,9 +29,8 @@ _EXTRACT_DDL = ("page_id bigint, crawl_id bigint, job string, page int, run_date
 
 def _store_batch(index_path: str, offers_path: str):
     def store(batch: DataFrame, batch_id: int) -> None:
-        index = batch.select("page_id", "crawl_id", "job", "page", "fetched_at",
-                             has_listing("html").alias("has_listing"))
-        found = extract_offers(batch.where(has_listing("html")))
+        scanned = materialize(scan_pages(batch))
+        index, found = scanned.drop("offers"), extracted_offers(scanned)
         for df, path in ((index, index_path), (found, offers_path)):
             (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

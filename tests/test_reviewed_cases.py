@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkfolio.operators.sampling import sample_rows
 from sparkfolio.plans import flights, offers, payroll, reporting
 from sparkfolio.sources.catalog import replace_table
-from sparkfolio.sources.schemas import FLIGHT, columns, struct
+from sparkfolio.sources.schemas import FLIGHT, OFFER_PAGES, columns, struct
 
 
 def test_every_listing_element_of_a_page_is_read(spark):
@@ -17,8 +17,13 @@ def test_every_listing_element_of_a_page_is_read(spark):
     page = ("<nfj-postings-list></nfj-postings-list><nfj-postings-list>" + box.format("One")
             + "</nfj-postings-list><nfj-postings-list>" + box.format("Two") + "</nfj-postings-list>")
     assert [(row[0], row[1]) for row in offers.listing_offers(page)] == [(1, "One"), (2, "Two")]
-    pages = spark.createDataFrame([(page,), ("<nfj-postings-list></nfj-postings-list>" + box,), (None,)], "html string")
-    assert [row[0] for row in pages.select(offers.has_listing("html")).collect()] == [True, False, None]
+    outside = "<nfj-postings-list></nfj-postings-list>" + box
+    nested = "<nfj-postings-list><nfj-postings-list></nfj-postings-list>" + box + "</nfj-postings-list>"
+    commented = "<!-- <nfj-postings-list>" + box + "</nfj-postings-list> -->"
+    rows = [(number, 1, "x", 1, None, html) for number, html in enumerate([page, outside, nested, commented, "", None])]
+    scanned = offers.scan_pages(spark.createDataFrame(rows, struct(OFFER_PAGES))).orderBy("page_id").collect()
+    assert [(row.has_listing, len(row.offers)) for row in scanned] == [
+        (True, 2), (False, 0), (True, 1), (False, 0), (False, 0), (False, 0)]
 
 
 def test_a_failed_rewrite_leaves_the_old_table(spark, scratch):

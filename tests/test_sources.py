@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sparkfolio.sources import files, schemas
 from sparkfolio.sources.catalog import publish_view, replace_table
-from sparkfolio.sources.tables import conform
 
 
 def test_csv_round_trip_keeps_nulls(spark, scratch):
@@ -23,13 +22,12 @@ def test_csv_round_trip_keeps_nulls(spark, scratch):
     assert again != out and files.read_csv(spark, again, "id long, s string, d double", sep=";").count() == 3
 
 
-def test_load_raw_lowers_headers_and_drops_index(spark, scratch):
+def test_raw_extract_headers_are_lowered_and_the_index_dropped(spark, scratch):
     path = os.path.join(scratch, "raw.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(",ID,Manufacture_Year,TAIL_NUM\n0,1,1999,N1\n1,2,,N2\n")
-    df = files.load_raw(spark, path)
-    assert df.columns == ["id", "manufacture_year", "tail_num"]
-    typed = conform(df, schemas.AIRCRAFT)
+    typed = files.read_landed_csv(spark, path, schemas.AIRCRAFT)
+    assert typed.columns == schemas.columns(schemas.AIRCRAFT)
     assert [tuple(r) for r in typed.orderBy("id").collect()] == [(1, 1999, "N1", None), (2, None, "N2", None)]
 
 
