@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.session import materialize
 
 
+#: Links that one task joins by itself, 16 MB.
+_LINKS_PER_TASK = 1_000_000
+
+
 def connected_components(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Map every node that is not the smallest of its component to the smallest.
 
@@ -18,25 +25,47 @@ def connected_components(links: DataFrame, roots: DataFrame | None = None) -> Da
 
     Each pass lets every node point to its smallest neighbour, follows those
     pointers to their ends by repeated doubling, and contracts what they join.
-    At least half of the linked nodes vanish in a pass.  Neighbours are only
-    ever reduced to a minimum, so a node with very many links is no burden.
+    At least half of the linked nodes vanish in a pass, so the links soon fit one
+    task, which joins what is left.  Neighbours are only ever reduced to a minimum,
+    so a node with very many links is no burden.
     """
     links = links.select("a", "b").where("a <> b")
-    while True:
+    while links.count() > _LINKS_PER_TASK:
         both = links.union(links.select("b", "a"))
-        pointers = materialize(both.groupBy(F.col("a").alias("node"))
-                               .agg(F.min("b").alias("root")).where("root < node"))
-        if pointers.isEmpty():
-            return roots if roots is not None else pointers
-        pointers = _follow(pointers)
-        if roots is not None:
-            moved = _relabel(roots, pointers, "root")
-            pointers = pointers.union(moved.select("node", "root"))
-        roots = materialize(pointers)
+        pointers = _follow(materialize(both.groupBy(F.col("a").alias("node"))
+                                       .agg(F.min("b").alias("root")).where("root < node")))
+        roots = _extend(roots, pointers)
         links = materialize(_relabel(_relabel(links, roots, "a"), roots, "b")
                             .select("a", "b").where("a <> b").distinct())
-        if links.isEmpty():
-            return roots
+    return _extend(roots, links.coalesce(1).mapInPandas(_join_links, "node long, root long"))
+
+
+def _extend(roots: DataFrame | None, pointers: DataFrame) -> DataFrame:
+    """Earlier roots after these pointers have joined them, and the pointers."""
+    if roots is None:
+        return materialize(pointers)
+    pointers = materialize(pointers)
+    return materialize(pointers.union(_relabel(roots, pointers, "root").select("node", "root")))
+
+
+def _join_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The smallest node of each component among the links of one task."""
+    leaders: dict[int, int] = {}
+
+    def leader(node: int) -> int:
+        top = node
+        while top in leaders:
+            top = leaders[top]
+        while node != top:
+            leaders[node], node = top, leaders[node]
+        return top
+
+    for frame in frames:
+        for a, b in zip(frame["a"].tolist(), frame["b"].tolist()):
+            low, high = sorted((leader(a), leader(b)))
+            if low < high:
+                leaders[high] = low
+    yield pd.DataFrame([(node, leader(node)) for node in list(leaders)], columns=["node", "root"], dtype="int64")
 
 
 def _follow(pointers: DataFrame) -> DataFrame:
