@@ -12,46 +12,76 @@ sequence from its length and its number among pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from sparkfolio.llm.text import split_words
+from sparkfolio.llm.text import WordIds, hash_words, split_words
 from sparkfolio.session import materialize
 from sparkfolio.sources.tables import read_table
 
-#: Distinct words whose ids a worker remembers before it starts afresh.
-_REMEMBERED = 500_000
+
+#: Characters of text that a task tokenises at a time.
+_CHUNK_CHARS = 1_500_000
+_MARK_AFTER_LETTER = re.compile(rb"(?<=[a-z])([.,;:!?])")
+_SAMPLE = "It ends; here, or Here: what? NO! A.B"
 
 
 class WordTokenizer:
     """Token ids of a text by a tokenizer that never joins words across white
-    space, so that each distinct word is encoded only once."""
+    space, so that each distinct word is encoded only once.
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+    If it ignores case and never joins a letter with the mark after it either,
+    texts are lower-cased and cut there first, which leaves far fewer words."""
 
+    def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, list[int]] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+        self._known = WordIds()
+        folded = [word.decode() for word in fold(_SAMPLE.encode())]
+        self._folds = self._encode([_SAMPLE]) == self._encode([" ".join(folded)])
+        # Words of letters a to z need neither normalising nor cutting; that takes half the time.
+        self._plain = Tokenizer.from_str(definition)
+        self._plain.normalizer, self._plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+        letters = list(filter(_is_plain, folded))
+        if not self._folds or self._encode(letters) != self._encode(letters, self._plain):
+            self._plain = self._tokenizer
+
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[list[int]]:
+        return [found.ids for found in (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null."""
-        words = [split_words(text) for text in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        encoded = self._tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new],
-                                                    add_special_tokens=False)
-        self._known.update((word, found.ids) for word, found in zip(new, encoded, strict=True))
-        for text_words in words:
-            yield list(chain.from_iterable(map(self._known.__getitem__, text_words)))
+        words = [fold((text or "").encode("utf-8", "surrogatepass")) if self._folds else split_words(text) for text in texts]
+        flat = list(chain.from_iterable(words))
+        hashes = hash_words(flat)
+        self._known.make_room()
+        new = self._known.unknown(hashes)
+        spelled = [flat[place].decode("utf-8", "replace") for place in new]
+        plain = np.fromiter(map(_is_plain, spelled), bool, len(spelled))
+        ids = np.empty(len(spelled), object)
+        for some, tokenizer in ((plain, self._plain), (~plain, self._tokenizer)):
+            ids[some] = np.fromiter(self._encode(list(compress(spelled, some)), tokenizer), object, some.sum())
+        self._known.add(hashes[new], ids)
+        return self._known.sequences(hashes, list(map(len, words)))
+
+
+def _is_plain(word: str) -> bool:
+    return word.isascii() and word.isalpha() and word.islower()
+
+
+def fold(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, cut before a mark that follows a letter.
+    A text that may name a special token, such as ``<|end|>``, keeps its case."""
+    return _MARK_AFTER_LETTER.sub(rb" \1", text if b"<|" in text else text.lower()).split()
 
 
 def fullest(counts: dict[int, int], capacity: int) -> Counter[int]:
@@ -114,16 +144,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     packed like any other row.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+        # A Python worker unpacks this once, and remembers words from task to task.
+        shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(file.read()))
 
     def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, numbers, block = WordTokenizer(definition), Counter(), TaskContext.get().partitionId()
+        tokenizer, numbers, block = shared.value, Counter(), TaskContext.get().partitionId()
         for frame in frames:
-            documents = iter(zip(frame["id"], frame["text"], strict=True))
-            while some := list(islice(documents, 500)):
+            chunk = frame["text"].str.len().fillna(0).cumsum() // _CHUNK_CHARS
+            for _, some in frame.groupby(chunk.to_numpy()):
                 rows = []
-                for (doc_id, _), ids in zip(some, tokenizer.encode([text for _, text in some]), strict=True):
-                    ids = np.array([*ids, end_id], "<u4")
+                for doc_id, ids in zip(some["id"], tokenizer.encode(some["text"].tolist()), strict=True):
+                    ids = np.append(ids, end_id).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start:start + capacity]
                         rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), block,

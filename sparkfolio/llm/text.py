@@ -8,7 +8,8 @@ A-Z are lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -25,7 +26,7 @@ def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     return (data.lower() if lower else data).split()
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
+def hash_words(words: Sequence[bytes] | Sequence[str]) -> np.ndarray:
     """One 64-bit hash per word, equal in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -62,3 +63,66 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     fresh = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=fresh[1:])
     return values[fresh]
+
+
+class WordIds:
+    """Token ids of distinct words, in flat arrays that take a few bytes a word.
+
+    Words are known by their hashes, in a long sorted array and a short one that new
+    words enter first.  Past ``limit`` words it starts afresh."""
+
+    def __init__(self, limit: int = 1_000_000) -> None:
+        self._limit = limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self._starts, self._ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+        self._old = self._new = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def make_room(self) -> None:
+        """Start afresh if too many words are known."""
+        if len(self._starts) > self._limit:
+            self._forget()
+
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, -1 for unknown ones."""
+        out = np.full(len(hashes), -1)
+        for known, numbers in (self._old, self._new):
+            at = np.searchsorted(known, hashes)
+            at[at == len(known)] = 0
+            found = np.flatnonzero(known[at] == hashes) if len(known) else at[:0]
+            out[found] = numbers[at[found]]
+        return out
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the words that are not known yet, each once."""
+        distinct, first = np.unique(hashes, return_index=True)
+        return first[self._numbers(distinct) < 0]
+
+    def add(self, hashes: np.ndarray, ids: Iterable[Sequence[int]]) -> None:
+        """Remember the ids of new distinct words."""
+        ids = list(ids)
+        numbers = np.arange(len(ids)) + len(self._starts) - 1
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.int32))
+        self._new = _merged(self._new, (hashes, numbers))
+        if 8 * len(self._new[0]) > len(self._old[0]):
+            self._old, self._new = _merged(self._old, self._new), (hashes[:0], numbers[:0])
+
+    def sequences(self, hashes: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+        """The ids of texts of so many known words each."""
+        distinct, place = np.unique(hashes, return_inverse=True)
+        number = self._numbers(distinct)[place]
+        starts, lengths = self._starts[number], self._starts[number + 1] - self._starts[number]
+        ends = np.cumsum(lengths)
+        ids = self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        words_before = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        return np.split(ids, np.append(0, ends)[words_before[1:-1]])
+
+
+def _merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of hashes and numbers as one, sorted by hash."""
+    hashes, numbers = map(np.append, one, other)
+    ranks = np.argsort(hashes, kind="stable")
+    return hashes[ranks], numbers[ranks]
