@@ -23,9 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfolio.llm.text import WordIds, hash_words
 from sparkfolio.sources.tables import read_table
 
 MARK = "\u2581"
+#: The number before the first piece of a word, above those of all characters.
+_NO_PIECE = 1 << 24
+_TEXTS_AT_ONCE = 300
 _WORD = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 
 
@@ -53,7 +57,8 @@ class SubwordModel:
         if any(re.search(f"[^{MARK}]{MARK}|\n", piece) for piece in self.ids):
             raise ValueError("Pieces of this model go on past the end of a word")
         self.longest = max(map(len, self.ids), default=1)
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._neighbours: dict[int, bool] = {}
+        self._known = WordIds()
 
     def _merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours, the first of equals, until none is a piece."""
@@ -66,49 +71,74 @@ class SubwordModel:
             place = min(scored)[1]
             parts[place:place + 2] = [parts[place] + parts[place + 1]]
 
-    def _stay_apart(self, before: str, piece: str) -> bool:
+    def _stay_apart(self, before: str, piece: str, pair: int) -> bool:
         """Whether merging the text of two pieces gives just these two."""
-        if len(self._neighbours) > 2_000_000:
+        if len(self._neighbours) > 500_000:
             self._neighbours.clear()
         apart = self._merge(before + piece) == [part for part in (before, piece) if part]
-        self._neighbours[before, piece] = apart
+        self._neighbours[pair] = apart
         return apart
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct marked word."""
         encoded, previous = {}, ""
         pieces, neighbours, longest = self.ids, self._neighbours, self.longest
-        last = [""]  # the piece in which each prefix of the current word ends
+        characters = len(self.bytes_of)  # one that is no piece is numbered after all pieces
+        last, numbers = [""], [_NO_PIECE]  # the piece in which each prefix of the current word ends
         for word in sorted(set(words)):
             shared = 0
             for one, other in zip(previous, word):
                 if one != other:
                     break
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], numbers[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                     piece = word[start:end]
-                    if piece in pieces or start == end - 1:
-                        apart = neighbours.get((last[start], piece))
-                        if apart or apart is None and self._stay_apart(last[start], piece):
-                            last.append(piece)
-                            break
+                    number = pieces.get(piece)
+                    if number is None:
+                        if start < end - 1:
+                            continue
+                        number = characters + ord(piece)
+                    pair = numbers[start] << 32 | number
+                    apart = neighbours.get(pair)
+                    if apart or apart is None and self._stay_apart(last[start], piece, pair):
+                        last.append(piece)
+                        numbers.append(number)
+                        break
             ids, end = [], len(word)
             while end:
                 piece = last[end]
-                found = self.ids.get(piece)
-                ids += [found] if found is not None else [self.byte_ids[byte] for byte in reversed(
-                    piece.encode("utf-8", "replace"))]
+                if numbers[end] < characters:
+                    ids.append(numbers[end])
+                else:
+                    ids += [self.byte_ids[byte] for byte in reversed(piece.encode("utf-8", "replace"))]
                 end -= len(piece)
             encoded[word], previous = ids[::-1], word
         return encoded
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """The ids of each text; none for null and empty texts."""
-        words = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        known = self.encode_words(chain.from_iterable(words))
-        return [list(chain.from_iterable(map(known.__getitem__, text_words))) for text_words in words]
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
+    def encode_arrays(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """``encode`` with the ids as arrays.  The words of all texts are encoded
+        together; of each text only their hashes are kept meanwhile."""
+        self._known.make_room()
+        new: dict[int, str] = {}
+        parts = []
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            words = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
+                     for text in texts[start:start + _TEXTS_AT_ONCE]]
+            flat = list(chain.from_iterable(words))
+            hashes = hash_words(flat)
+            parts.append((hashes, list(map(len, words))))
+            unknown = self._known.unknown(hashes)
+            new.update(zip(hashes[unknown].tolist(), map(flat.__getitem__, unknown)))
+        encoded = self.encode_words(new.values())
+        self._known.add(np.fromiter(new, np.uint64, len(new)), map(encoded.__getitem__, new.values()))
+        for hashes, sizes in parts:
+            yield from self._known.sequences(hashes, sizes)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids."""
@@ -118,10 +148,13 @@ class SubwordModel:
 def encode_texts(docs: DataFrame, model: SubwordModel, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the piece ids of each text in ``ids_col`` (replaced, if there).
     Null and empty texts have no ids."""
+    # A Python worker unpacks the model once, and remembers words from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in texts:
-            yield pd.Series([np.array(ids, np.int32) for ids in model.encode(column.tolist())], dtype=object)
+            yield pd.Series(list(shared.value.encode_arrays(column.tolist())), dtype=object)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
