@@ -31,7 +31,7 @@ from sparkfolio.sources.tables import read_table
 
 
 #: Characters of text that a task tokenises at a time.
-_CHUNK_CHARS = 1_500_000
+_CHUNK_CHARS = 750_000
 _MARK_AFTER_LETTER = re.compile(rb"(?<=[a-z])([.,;:!?])")
 _SAMPLE = "It ends; here, or Here: what? NO! A.B"
 
