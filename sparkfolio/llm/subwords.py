@@ -29,7 +29,8 @@ from sparkfolio.sources.tables import read_table
 MARK = "\u2581"
 #: The number before the first piece of a word, above those of all characters.
 _NO_PIECE = 1 << 24
-_TEXTS_AT_ONCE = 300
+#: Texts split into words at a time, and those whose new words are encoded together.
+_TEXTS_AT_ONCE, _TEXTS_TOGETHER = 300, 1500
 _WORD = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 
 
@@ -154,7 +155,8 @@ def encode_texts(docs: DataFrame, model: SubwordModel, text_col: str = "text", i
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in texts:
-            yield pd.Series(list(shared.value.encode_arrays(column.tolist())), dtype=object)
+            parts = (column[start:start + _TEXTS_TOGETHER].tolist() for start in range(0, len(column), _TEXTS_TOGETHER))
+            yield pd.Series([ids for part in parts for ids in shared.value.encode_arrays(part)], dtype=object)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
