@@ -163,3 +163,9 @@ def test_extraction_survives_unrelated_pages(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "html")
     found = [offers.listing_offers(r.html) for r in pages.limit(20).collect()]
     assert all(isinstance(f, list) for f in found)
+
+
+def test_suggested_range_is_the_median_of_both_ends(spark):
+    ranges = [("a", 100, 200), ("a", 300, 201), ("a", 110, 900), ("b", 10, 20), ("b", 15, 20)]
+    clean = _clean_rows(spark, [(n, job, "x", "c", "x", low, high, 0.0, 0) for n, (job, low, high) in enumerate(ranges)])
+    assert sorted(map(tuple, offers.suggested_salary_range(clean).collect())) == [("a", 3, 110.0, 201.0), ("b", 2, 12.5, 20.0)]
