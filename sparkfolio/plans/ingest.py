@@ -109,20 +109,23 @@ def load_weather_responses(spark: SparkSession, landed: str) -> DataFrame:
     return read_json_records(spark, landed, schemas.AIRPORT_WEATHER.removeprefix("id BIGINT, "))
 
 
-def _committed_months(spark: SparkSession, log_path: str) -> dict[tuple[int, int], tuple]:
-    """The fingerprint that each month was last committed with."""
+def committed_months(spark: SparkSession, log_path: str,
+                     fields: Sequence[str] = ("rows", "hashes")) -> dict[tuple[int, int], tuple]:
+    """What each month was last committed with: its fingerprint, or the ``fields`` given."""
     try:
         entries = spark.read.parquet(log_path)
     except AnalysisException:
         return {}
-    latest = entries.groupBy("year", "month").agg(F.max_by(F.struct("rows", "hashes"), "committed_at").alias("last"))
+    latest = entries.groupBy("year", "month").agg(F.max_by(F.struct(*fields), "committed_at").alias("last"))
     return {(row["year"], row["month"]): tuple(row["last"]) for row in latest.collect()}
 
 
 def month_fingerprints(flight: DataFrame) -> DataFrame:
     """Per month the number of ``rows`` and the sum of their ``hashes``: equal for
     equal rows in any order, and almost surely different for any others."""
-    hashes = F.sum(F.xxhash64(*flight.columns).cast("decimal(20,0)")).cast("decimal(38,0)")
+    # A hash passes over NULLs, so it also takes in where they are.
+    nulls = F.array(*[F.isnull(name) for name in flight.columns])
+    hashes = F.sum(F.xxhash64(*flight.columns, nulls).cast("decimal(20,0)")).cast("decimal(38,0)")
     return flight.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"), hashes.alias("hashes"))
 
 
@@ -141,7 +144,7 @@ def monthly_flight_backfill(flight: DataFrame, target: str, log_path: str, start
     """
     spark = flight.sparkSession
     months = month_series(start, stop)
-    done = _committed_months(spark, log_path)
+    done = committed_months(spark, log_path)
     rows = conform(flight, schemas.FLIGHT).where((_ym() >= _ym_value(start)) & (_ym() < _ym_value(stop)))
     prints = {(row["year"], row["month"]): (row["rows"], row["hashes"]) for row in month_fingerprints(rows).collect()}
     nothing = (0, None)

@@ -8,10 +8,11 @@ the earlier table in place, and no earlier files are deleted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkfolio.session import run_id
 
@@ -40,7 +41,7 @@ def replace_table(df: DataFrame, name: str, path: str,
     partitions = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
     # The table is external (it has an explicit path), so dropping the old
     # entry removes only metadata.
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    drop_entry(spark, name)
     spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet {partitions} LOCATION '{version}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
@@ -79,6 +80,36 @@ def append_load(df: DataFrame, name: str, path: str, load: str, id_col: str = "i
     return added
 
 
+def point_partitions(spark: SparkSession, name: str, schema: StructType, keys: Sequence[str],
+                     folders: Mapping[tuple, str | None], path: str) -> None:
+    """Make the partitions of table ``name`` in ``folders``, given by their integer keys,
+    read these folders, and take out those without one.  Other partitions stay, and no
+    file is changed.  A missing table is made, with ``path`` as its own location."""
+    if not spark.catalog.tableExists(name):
+        fields = [f for f in schema if f.name not in keys] + [schema[key] for key in keys]
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(map(_quote, keys))}) LOCATION '{path}'")
+    there = {row[0] for row in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+    added = []
+    for values, folder in folders.items():
+        partition = "PARTITION ({})".format(", ".join(f"{_quote(k)} = {v}" for k, v in zip(keys, values)))
+        known = "/".join(f"{k}={v}" for k, v in zip(keys, values)) in there
+        if folder and known:
+            spark.sql(f"ALTER TABLE {_quote(name)} {partition} SET LOCATION '{folder}'")
+        elif folder:
+            added.append(f"{partition} LOCATION '{folder}'")
+        elif known:
+            spark.sql(f"ALTER TABLE {_quote(name)} DROP {partition}")
+    if added:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD {' '.join(added)}")
+
+
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Take a table with its own location out of the catalog; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
 def publish_view(spark: SparkSession, name: str, query: str, temporary: bool = False) -> None:
     """Name a SQL query as a view, replacing an earlier definition."""
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
