@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, calendar_label, parse_date
 from sparkfolio.functions.numeric import fahrenheit_to_celsius, rate
 from sparkfolio.operators.binning import bin_table, left_closed_bin, right_closed_bin
+from sparkfolio.operators.category_model import outcome_probability
 from sparkfolio.operators.dedup import copies, identical_within, repeated_keys, require_unique
 from sparkfolio.operators.joins import broadcast_if_small, role_join
 from sparkfolio.operators.ranking import top_k
@@ -422,6 +423,42 @@ def weather_repeats(weather: DataFrame) -> DataFrame:
                             ["station", "date"], ignore=["id"])
 
 
+def aircraft_day() -> WindowSpec:
+    """An aircraft's flights of one day in the order planned."""
+    return Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy("crs_dep_time", "id")
+
+
+def aircraft_flights(flights: DataFrame) -> DataFrame:
+    """The flights whose aircraft and scheduled departure are known.  Those delivered
+    repeatedly, under new ids, count once under the least."""
+    known = flights.where("tail_num IS NOT NULL AND crs_dep_time IS NOT NULL")
+    return known.groupBy(*[name for name in known.columns if name != "id"]).agg(F.min("id").alias("id"))
+
+
+def knock_on_delay_chains(flights: DataFrame, threshold: float = 15) -> DataFrame:
+    """The longest chains of late flights per aircraft and day; equally long ones are all kept.
+
+    In a chain each flight leaves from where the one directly before it landed, and
+    that one's arrival and its own departure are both more than ``threshold`` minutes
+    late.  ``flights`` has one row per flight (see ``aircraft_flights``).  A chain ends
+    where a flight isn't held up, so counting such flights numbers the chains, and the
+    flights are shuffled once."""
+    def late(delay: str):
+        return F.coalesce(F.nanvl(delay, F.lit(0.0)), F.lit(0.0)) > threshold
+
+    keys = ["tail_num", "year", "month", "day_of_month"]
+    before = F.lag(F.struct("dest_airport_id", late("arr_delay_new").alias("late"))).over(aircraft_day())
+    held_up = F.col("before.late") & late("dep_delay_new") & (F.col("before.dest_airport_id") == F.col("origin_airport_id"))
+    chain = F.sum(F.when(held_up, 0).otherwise(1)).over(aircraft_day())
+    place = F.struct("crs_dep_time", "id")
+    chains = (flights.withColumn("before", before).withColumn("chain", chain).groupBy(*keys, "chain")
+              .agg(F.min(place)["id"].alias("first_id"), F.max(place)["id"].alias("last_id"),
+                   (F.count(F.lit(1)) - 1).alias("late_flights")).where("late_flights > 0"))
+    longest = F.max("late_flights").over(Window.partitionBy(*keys))
+    return (chains.withColumn("longest", longest).where("late_flights = longest")
+            .select(*keys, "first_id", "last_id", "late_flights"))
+
+
 def knock_on_delays(clean: DataFrame, threshold: float = 15) -> DataFrame:
     """Flights whose aircraft had just flown in, with the delay it arrived with and
     the delay it left with; ``knock_on`` is 1 when both exceed ``threshold``.
@@ -429,10 +466,8 @@ def knock_on_delays(clean: DataFrame, threshold: float = 15) -> DataFrame:
     Flights delivered repeatedly count once.  An aircraft's day is ordered by
     scheduled departure, and a flight counts when the one directly before it went to
     its origin.  The window holds one aircraft's flights of one day."""
-    known = clean.where("tail_num IS NOT NULL AND crs_dep_time IS NOT NULL")
-    once = known.groupBy(*[name for name in known.columns if name != "id"]).agg(F.min("id").alias("id"))
-    day = Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy("crs_dep_time", "id")
-    before = F.lag(F.struct("id", "dest_airport_id", "arr_delay_new")).over(day)
+    once = aircraft_flights(clean)
+    before = F.lag(F.struct("id", "dest_airport_id", "arr_delay_new")).over(aircraft_day())
     late = (F.col("before.arr_delay_new") > threshold) & (F.col("dep_delay") > threshold)
     return (once.withColumn("before", before).where(F.col("before.dest_airport_id") == F.col("origin_airport_id"))
             .select("id", F.col("before.id").alias("previous_id"), "tail_num",
@@ -440,6 +475,23 @@ def knock_on_delays(clean: DataFrame, threshold: float = 15) -> DataFrame:
                     F.when(late, 1).otherwise(0).alias("knock_on")))
 
 
+def predict_late_departures(flight: DataFrame, learn_year: int = 2019, threshold: float = 15) -> DataFrame:
+    """The probability that each flight of the year after ``learn_year`` leaves more than
+    ``threshold`` minutes late, learned from that year's flights.
+
+    Only the schedule counts: carrier, both airports, month, day of the week and the
+    hour of departure.  Cancelled flights take no part."""
+    flown = flight.where(F.col("cancelled") == F.lit(0.0))
+    delay = F.col("dep_delay_new")
+    hour = F.coalesce(F.floor(F.col("crs_dep_time") / 100), F.substring("dep_time_blk", 1, 2).try_cast("bigint"))
+    schedule = {name: F.col(name) for name in
+                ("op_unique_carrier", "origin_airport_id", "dest_airport_id", "month", "day_of_week")}
+    return outcome_probability(
+        flown.where((F.col("year") == learn_year) & delay.isNotNull() & ~F.isnan(delay)),
+        flown.where(F.col("year") == learn_year + 1), schedule | {"hour": hour},
+        F.when(delay > threshold, 1).otherwise(0), "id", "late_probability")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of tables
 # --------------------------------------------------------------------------
@@ -521,6 +573,10 @@ def run_knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
     return knock_on_delays(_clean(spark, folder))
 
 
+def run_predict_late_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return predict_late_departures(read_table(spark, folder, "flight"))
+
+
 def run_distance_profile(spark: SparkSession, folder: str) -> DataFrame:
     return distance_profile(_clean(spark, folder))
 

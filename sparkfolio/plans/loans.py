@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.functions.dates import add_years, as_date
 from sparkfolio.functions.numeric import percent_half_up, round_half_up_ratio
+from sparkfolio.operators.category_model import outcome_probability
 from sparkfolio.session import source_tag, work_dir
 from sparkfolio.sources.catalog import replace_table
 from sparkfolio.sources.tables import read_table
@@ -206,6 +207,17 @@ def repayment_calendar(loan: DataFrame) -> DataFrame:
         F.expr("month div 12").alias("year"), (F.col("month") % 12 + 1).alias("month"), *sums)
 
 
+def predict_unpaid_loans(loan: DataFrame, account: DataFrame) -> DataFrame:
+    """The probability that each running loan is in debt, learned from which finished
+    loans ended unpaid.  Its duration and the account's district and frequency of
+    statements count; of several records of an account the first by value is taken."""
+    accounts = account.groupBy("account_id").agg(F.min(F.struct("district_id", "frequency")).alias("account"))
+    loans = loan.select("loan_id", "account_id", "duration", "status").join(accounts, "account_id", "left")
+    told = {"duration": F.col("duration"), "district": F.col("account.district_id"), "frequency": F.col("account.frequency")}
+    return outcome_probability(loans.where(F.col("status").isin("A", "B")), loans.where(F.col("status").isin("C", "D")), told,
+                               F.when(F.col("status") == "B", 1).otherwise(0), "loan_id", "unpaid_probability")
+
+
 def screen_clients(loan: DataFrame, disp: DataFrame, client: DataFrame,
                    born_after: int = 1990, min_balance: int = 1000, min_loans: int = 5) -> DataFrame:
     """Clients born after ``born_after`` with more than ``min_loans`` loans and
@@ -291,6 +303,10 @@ def run_repayment_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return repayment_calendar(read_table(spark, folder, "loan"))
 
 
+def run_predict_unpaid_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return predict_unpaid_loans(read_table(spark, folder, "loan"), read_table(spark, folder, "account"))
+
+
 def run_screen_clients(spark: SparkSession, folder: str) -> DataFrame:
     return screen_clients(*_t(spark, folder, "loan", "disp", "client"))
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import html as _html
@@ -188,6 +188,30 @@ def suggested_salary_range(clean: DataFrame) -> DataFrame:
                                     F.median("salary_high").alias("range_high"))
 
 
+def offer_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Offers of two snapshots of clean offers, each 'new', 'gone', 'repriced' or 'unchanged'.
+
+    An offer is known by its role, title, company and place (NULL equal to NULL), as
+    every crawl numbers offers anew.  One listed several times in a snapshot has the
+    widest range.  Both snapshots are counted together, in one shuffle."""
+    keys = ["job", "name", "company", "location"]
+
+    def side(offers: DataFrame, is_new: bool) -> DataFrame:
+        return offers.select(*keys, "salary_low", "salary_high", F.lit(is_new).alias("is_new"))
+
+    def ends(snapshot: str, rows: Column) -> list[Column]:
+        return [F.min(F.when(rows, F.col("salary_low"))).cast("bigint").alias(f"{snapshot}_low"),
+                F.max(F.when(rows, F.col("salary_high"))).cast("bigint").alias(f"{snapshot}_high")]
+
+    is_new = F.col("is_new")
+    both = side(earlier, False).unionByName(side(later, True)).groupBy(*keys).agg(
+        *ends("old", ~is_new), *ends("new", is_new), F.every(is_new).alias("only_new"), F.every(~is_new).alias("only_old"))
+    same = F.col("old_low").eqNullSafe(F.col("new_low")) & F.col("old_high").eqNullSafe(F.col("new_high"))
+    change = (F.when(F.col("only_new"), "new").when(F.col("only_old"), "gone").when(same, "unchanged")
+              .otherwise("repriced"))
+    return both.select(*keys, "old_low", "old_high", "new_low", "new_high", change.alias("change"))
+
+
 def foreign_currency_offers(offers: DataFrame) -> DataFrame:
     """Offers priced in a currency other than PLN."""
     c = F.col("salary_currency")
