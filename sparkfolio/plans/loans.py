@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.dates import add_years, as_date
@@ -188,23 +188,16 @@ def repayment_calendar(loan: DataFrame) -> DataFrame:
     the part of it on unpaid loans.
 
     A loan of ``duration`` months falls due from the month after it was granted on.
-    It adds its instalment when it starts and takes it off after the last one, and a
-    running sum over the months in which anything changes gives the rest.  So the
-    rows handled grow with the loans, not with their instalments."""
+    Loans that start in the same month and run equally long fall due together, so they
+    are summed before their months are laid out: the rows handled grow with the loans,
+    not with their instalments."""
     start = F.year("date").cast("bigint") * 12 + F.month("date")  # months since year 0, one on
     unpaid = F.when(F.col("status").isin("B", "D"), F.col("payments")).otherwise(0)
-    changes = loan.where("duration > 0").select(F.explode(F.array(*[
-        F.struct(month.alias("month"), F.lit(sign).alias("instalments"), (sign * F.col("payments")).alias("amount_due"),
-                 (sign * unpaid).alias("unpaid_due"))
-        for month, sign in ((start, 1), (start + F.col("duration"), -1))])).alias("change")).select("change.*")
-    sums = ["instalments", "amount_due", "unpaid_due"]
-    by_month = changes.groupBy("month").agg(*[F.sum(name).alias(name) for name in sums])
-    # One row per month of the calendar at most.
-    order = Window.orderBy("month")
-    running = by_month.select("month", F.lead("month").over(order).alias("next"),
-                              *[F.sum(name).over(order).alias(name) for name in sums]).where("instalments > 0")
-    return running.withColumn("month", F.explode(F.expr("sequence(month, next - 1)"))).select(
-        F.expr("month div 12").alias("year"), (F.col("month") % 12 + 1).alias("month"), *sums)
+    together = loan.where("duration > 0").groupBy(start.alias("start"), F.col("duration").cast("bigint").alias("duration")).agg(
+        F.count(F.lit(1)).alias("instalments"), F.sum("payments").alias("amount_due"), F.sum(unpaid).alias("unpaid_due"))
+    due = together.withColumn("month", F.explode(F.expr("sequence(start, start + duration - 1)")))
+    return due.groupBy("month").agg(*[F.sum(name).alias(name) for name in ("instalments", "amount_due", "unpaid_due")]).select(
+        F.expr("month div 12").alias("year"), (F.col("month") % 12 + 1).alias("month"), "instalments", "amount_due", "unpaid_due")
 
 
 def predict_unpaid_loans(loan: DataFrame, account: DataFrame) -> DataFrame:
