@@ -1,12 +1,14 @@
 """The main text of web pages, by boosted trees over the nodes of the page.
 
 Each block-level element is described by its text density, links, depth,
-siblings and the words in its tag and attributes, and boosted trees estimate
-whether it holds main text.  The choice is then made for the whole tree at
+siblings and the words in its attributes, and boosted trees estimate whether it
+holds main text.  The choice is then made for the whole tree at
 once: the most likely one in which nothing inside a dropped element is kept.
 
 Pages carry no labels to learn from, so the trees are fitted on pages composed
-for that purpose, in many layouts, whose main text is known.
+for that purpose, in many layouts, whose main text is known.  What a word in an
+attribute says is learned from them too.  Some of the pages have unknown names or
+none, so that the shape of a page decides where its names say nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 import random
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 from html.parser import HTMLParser
 
@@ -36,14 +39,10 @@ SILENT = frozenset("script style title noscript template iframe object svg annot
 #: Elements that a new one of the same kind closes, up to the element in which they may nest.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
-#: Words in tags and attributes that go with main text.
-MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
-#: Words in tags and attributes that go with everything around it.
-OTHER_WORDS = frozenset("ad ads advert advertisement alert aside author banner breadcrumb breadcrumbs byline comment "
-                        "comments consent cookie disclaimer discussion disqus footer form header login masthead menu meta "
-                        "modal nav navbar navigation newsletter notice pagination popup promo recommended related replies "
-                        "reply respond search share sidebar signup social sponsor sponsored subscribe tags toolbar "
-                        "warning widget".split())
+#: Silent elements that end where another of their kind starts.
+_ALONE = frozenset(("button", "option", "select"))
+#: Tags that say what they hold, as attributes do.
+_TELLING = frozenset("article aside blockquote footer form header main menu nav section".split())
 
 
 class Node:
@@ -77,9 +76,9 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._silent:
-            if self._silent[0] != "option":
-                return
-            if tag not in BLOCKS and tag not in ("option", "optgroup"):
+            if self._silent[0] != "option" or tag not in BLOCKS and tag not in ("option", "optgroup"):
+                if tag in _ALONE and tag in self._silent:
+                    del self._silent[self._silent.index(tag):]
                 self._silent.append(tag)
                 return
             self._silent.clear()  # an option needs no end tag and holds no blocks
@@ -95,7 +94,7 @@ class PageReader(HTMLParser):
             if tag in _CLOSES:
                 self._leave(*_CLOSES[tag])
             text = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
-            words = frozenset(re.findall("[a-z]+", f"{tag} {text}".lower()))
+            words = frozenset(re.findall("[a-z]+", text.lower())) | ({tag} & _TELLING)
             node = Node(tag, self._open, words, any(name == "data-main" for name, _ in attrs))
             self._open.children += 1
             self.nodes.append(node)
@@ -110,16 +109,26 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._silent:
-            del self._silent[self._silent.index(tag):]
+            while self._silent.pop() != tag:
+                pass
             return
-        if self._silent[:1] == ["option"]:  # what ends here began before the option
+        if self._silent:  # what ends here began before the silent element, or nowhere
+            if self._silent[0] != "option" and not self._inside(tag):
+                return
             self._silent.clear()
         if tag == "a":
             self._links = 0
-        elif tag in BLOCKS and not self._silent:
+        elif tag in BLOCKS:
             self._leave({tag}, set())
             self._fresh = True
 
+    def _inside(self, tag: str) -> bool:
+        """Whether an element of this kind is open."""
+        node = self._open
+        while node and node.tag != tag:
+            node = node.parent
+        return node is not None
+
     def _leave(self, tags: set[str], within: set[str]) -> None:
         node = self._open
         while node.parent and node.tag not in tags:
@@ -142,22 +151,40 @@ class PageReader(HTMLParser):
         self._open.stops += data.count(".") + data.count(",")
 
 
-def describe(nodes: list[Node]) -> np.ndarray:
-    """The features of each node, parents first."""
+def describe(nodes: list[Node], says: dict[str, float]) -> np.ndarray:
+    """The features of each node, parents first.  ``says`` has the log odds that
+    text under an element with some word in its attributes is main text."""
+    largest: dict[Node, int] = {}
+    for node in nodes[1:]:
+        largest[node.parent] = max(largest.get(node.parent, 0), node.chars)
     rows, inherited = [], {}
     for node in nodes:
         parent = node.parent or node
-        main, other = len(node.words & MAIN_WORDS), len(node.words & OTHER_WORDS)
-        above = inherited.get(parent, (0, 0))
-        inherited[node] = (above[0] + main, above[1] + other)
+        odds = [says.get(word, 0.0) for word in node.words]
+        main, other = max(odds, default=0.0), min(odds, default=0.0)
+        size = (node.chars + 1) / (largest.get(parent, node.chars) + 1) if node.parent else 1.0
+        above = inherited.get(parent, (0.0, 0.0, 1.0))
+        inherited[node] = max(above[0], main), min(above[1], other), min(above[2], size)
         rows.append((math.log1p(node.chars), node.chars / node.nodes, node.linked / (node.chars + 1),
                      node.stops / (node.chars + 1), node.depth, node.nodes, parent.children, node.place,
-                     node.chars / (parent.chars + 1), main, other, *above,
+                     node.chars / (parent.chars + 1), parent.linked / (parent.chars + 1), size, main, other, *above,
                      node.tag in ("p", "blockquote", "pre"), node.tag in ("li", "ul", "ol"),
                      node.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
     return np.array(rows, float)
 
 
+@dataclass
+class PageModel:
+    """What attributes say, and trees over the features of nodes."""
+
+    says: dict[str, float]
+    trees: BoostedTrees
+
+    def chances(self, nodes: list[Node]) -> np.ndarray:
+        """The probability that each node of a page holds main text."""
+        return self.trees.chances(describe(nodes, self.says))
+
+
 def decode(nodes: list[Node], chances: np.ndarray) -> set[Node]:
     """The most likely set of nodes to keep that has the parent of each member."""
     chances = np.clip(chances, 1e-6, 1 - 1e-6)
@@ -172,31 +199,36 @@ def decode(nodes: list[Node], chances: np.ndarray) -> set[Node]:
     return kept
 
 
-def compose_page(draw: random.Random) -> str:
+def compose_page(draw: random.Random, names: str = "usual") -> str:
     """A page in a random layout, for fitting; elements that hold main text
-    directly have the attribute ``data-main``.  All of its words are made up."""
+    directly have the attribute ``data-main``.  All of its words are made up.
+    ``names`` may be "usual", "foreign" (made up too) or "none" (plain elements)."""
     def text(least: int, most: int) -> str:
         words = ["".join(draw.choices("aeioulnrst", k=draw.randint(2, 9))) for _ in range(draw.randint(least, most))]
         return " ".join(word + draw.choice(["", "", "", "", ",", "."]) for word in words).capitalize() + "."
 
-    def element(tags: str, names: str, inside: str) -> str:
-        tag, name = draw.choice(tags.split()), draw.choice(names.split())
+    def element(tags: str, labels: str, inside: str) -> str:
+        tag, name = draw.choice(tags.split()), draw.choice(labels.split())
+        if names != "usual":
+            name = "".join(draw.choices("bcdfgkmpvz", k=6))
+            return f'<div class="{name}">{inside}</div>' if names == "foreign" else f"<div>{inside}</div>"
         label = draw.choice([f' class="{name}"', f' id="{name}"', f' class="{name} box"', ""])
         return f"<{tag}{label if tag in ('div', 'section', 'ul') or draw.random() < 0.5 else ''}>{inside}</{tag}>" \
             if label or tag not in ("div", "section") else f'<{tag} class="{name}">{inside}</{tag}>'
 
-    def links(tags: str, names: str) -> str:
-        items = "".join(f'<li><a href="#">{text(1, 3)}</a></li>' for _ in range(draw.randint(2, 9)))
-        return element(tags, names, f"<ul>{items}</ul>")
+    def links(tags: str, labels: str) -> str:
+        items = [f'<a href="#">{text(1, 3)}</a>' for _ in range(draw.randint(2, 9))]
+        listed = names == "usual" or draw.random() < 0.5
+        return element(tags, labels, f"<ul><li>{'</li><li>'.join(items)}</li></ul>" if listed else " ".join(items))
 
     def others(most: int) -> str:
         kinds = [
-            lambda: links("nav div aside", "menu nav sidebar related breadcrumbs"),
-            lambda: element("div aside", "ad ads advert promo sponsored banner", text(3, 40)),
-            lambda: element("div section aside", "cookie-notice notice alert newsletter disclaimer", f"<p>{text(5, 40)}</p>"),
-            lambda: element("form", "search signup login", f"<p>{text(2, 12)}</p><input>"),
-            lambda: element("aside div", "sidebar widget", f"<h3>{text(1, 4)}</h3><p>{text(8, 50)}</p>"),
-            lambda: element("div", "share social author tags meta", text(1, 10)),
+            lambda: links("nav div aside", "menu nav navbar navigation toolbar sidebar related recommended breadcrumb breadcrumbs pagination tags"),
+            lambda: element("div aside", "ad ads advert advertisement promo sponsor sponsored banner", text(3, 40)),
+            lambda: element("div section aside", "cookie-notice consent notice alert warning newsletter disclaimer popup modal", f"<p>{text(5, 40)}</p>"),
+            lambda: element("form", "search signup login subscribe", f"<p>{text(2, 12)}</p><input>"),
+            lambda: element("aside div", "sidebar widget aside", f"<h3>{text(1, 4)}</h3><p>{text(8, 50)}</p>"),
+            lambda: element("div", "share social author byline tags meta", text(1, 10)),
         ]
         return "".join(draw.choice(kinds)() for _ in range(draw.randint(0, most)))
 
@@ -209,37 +241,45 @@ def compose_page(draw: random.Random) -> str:
         parts.append(main("h2", 1, 8) if kind < 0.1 else main("blockquote", 5, 50) if kind < 0.15 else
                      "<ul>" + "".join(main("li", 2, 20) for _ in range(draw.randint(2, 6))) + "</ul>" if kind < 0.22 else
                      "<table><tr>" + main("td", 1, 5) + main("td", 1, 5) + "</tr></table>" if kind < 0.26 else
-                     others(1) if kind < 0.32 else main("p", 1, 12) if kind < 0.5 else main("p", 10, 120))
-    article = element("article article main div section", "content post article-body entry story main-text", "".join(parts))
+                     (others(1) if names == "usual" else links("div", "menu")) if kind < 0.32 else main("p", 1, 12) if kind < 0.5 else main("p", 10, 120))
+    article = element("article article main div section", "content post article-body articlebody entry story main-text", "".join(parts))
     replies = "".join(element("div li article", "comment reply", f"<p>{text(3, 60)}</p>") for _ in range(draw.randint(1, 8)))
-    comments = element("section div", "comments discussion replies responses-comments", f"<h3>{text(1, 3)}</h3>{replies}")
+    comments = element("section div", "comments discussion disqus replies respond responses-comments", f"<h3>{text(1, 3)}</h3>{replies}")
     body = (element("header div", "header masthead", text(1, 8)) if draw.random() < 0.6 else "") + others(3) + article \
-        + others(2) + (comments if draw.random() < 0.5 else "") + element("footer div", "footer", text(2, 30))
-    if draw.random() < 0.4:
-        body = f'<div class="{draw.choice(["page", "wrapper", "container"])}">{body}</div>'
-    return f"<html><head><title>{text(1, 6)}</title></head><body>{body}</body></html>"
+        + others(2) + (comments if names == "usual" and draw.random() < 0.5 else "") + element("footer div", "footer", text(2, 30))
+    for _ in range(draw.choice([0, 0, 0, 1, 1, 2, 3])):
+        body = element("div", "page wrapper container", body)
+    head = f"<html><head><title>{text(1, 6)}</title></head>" if draw.random() < 0.7 else ""
+    return f"{head}<body>{body}</body>"
 
 
 @cache
-def fitted_trees(pages: int = 500) -> BoostedTrees:
+def fitted_trees(pages: int = 800) -> PageModel:
     """Trees fitted on composed pages; a node is positive if main text is in it."""
-    draw, rows, labels = random.Random(5), [], []
-    for _ in range(pages):
-        nodes = PageReader(compose_page(draw)).nodes
-        holds = {node: node.marked for node in nodes}
+    draw = random.Random(5)
+    read = [PageReader(compose_page(draw, draw.choice(["usual", "usual", "foreign", "none"]))).nodes for _ in range(pages)]
+    labels: list[bool] = []
+    seen: dict[str, np.ndarray] = {}
+    for nodes in read:
+        main = {node: node.chars * node.marked for node in nodes}
         for node in reversed(nodes[1:]):
-            holds[node.parent] |= holds[node]
-        rows.append(describe(nodes))
-        labels += [holds[node] for node in nodes]
-    return fit_boosted_trees(np.concatenate(rows), np.array(labels, float))
-
-
-def extract(pages: list[str], trees: BoostedTrees) -> list[str]:
+            main[node.parent] += main[node]
+        for node in nodes:
+            share = main[node] / max(node.chars, 1)
+            for word in node.words:
+                seen[word] = seen.get(word, 0) + np.array([share, 1 - share, 1])
+        labels += [size > 0 for size in main.values()]
+    says = {word: math.log((main + 0.5) / (other + 0.5)) for word, (main, other, times) in seen.items() if times >= 5}
+    rows = np.concatenate([describe(nodes, says) for nodes in read])
+    return PageModel(says, fit_boosted_trees(rows, np.array(labels, float), trees=60))
+
+
+def extract(pages: list[str], model: PageModel) -> list[str]:
     """The main text of each page: its blocks, a blank line between them."""
     readers = [PageReader(html) for html in pages]
     if not readers:
         return []
-    chances = trees.chances(np.concatenate([describe(reader.nodes) for reader in readers]))
+    chances = model.trees.chances(np.concatenate([describe(reader.nodes, model.says) for reader in readers]))
     ends = np.cumsum([len(reader.nodes) for reader in readers])[:-1]
     out = []
     for reader, own in zip(readers, np.split(chances, ends), strict=True):
@@ -256,17 +296,18 @@ def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     without main text, give an empty text.  Other columns are passed through,
     but for any named ``text`` or ``n_chars``, which are replaced.
     """
-    trees = fitted_trees()
+    model = fitted_trees()
 
     @F.pandas_udf("string")
     def read(html: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in html:
             values = [value or "" for value in column]
             yield pd.Series([text for first in range(0, len(values), 200)
-                             for text in extract(values[first:first + 200], trees)], dtype=object)
+                             for text in extract(values[first:first + 200], model)], dtype=object)
 
     read_pages = pages.withColumn("text", read(F.col(html_col)))
-    return read_pages.withColumn("n_chars", F.length("text").cast("long")).drop(html_col)
+    read_pages = read_pages.withColumn("n_chars", F.length("text").cast("long"))
+    return read_pages if html_col in ("text", "n_chars") else read_pages.drop(html_col)
 
 
 def run_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -334,6 +334,32 @@ def test_main_text_after_options_without_end_tag(box):
     assert [text for _, parts in blocks if (text := "".join(parts))] == ["Next"]
 
 
+@pytest.mark.parametrize("box", [
+    "<button>Menu", "<button>Menu<button>Search</button>", "<svg><svg><path/></svg>Logo<text>x</text></svg>",
+    "<select><option>Oslo<select><option>Rome</select>", "<span><button><b>Menu</b></span>"])
+def test_main_text_after_controls_and_drawings(box):
+    page = (f'<body><header>{box}</header><article class="post-content"><h1>A title</h1>'
+            '<p>First of all, a sentence that says something.</p></article>')
+    assert main_text.extract([page], main_text.fitted_trees()) == [
+        "A title\n\nFirst of all, a sentence that says something."]
+
+
+@pytest.mark.parametrize("names", [["", "", ""], [" class=oben", " id=inhalt", " class=unten"]])
+def test_main_text_where_names_say_nothing(names):
+    top, middle, bottom = names
+    sentence = "The river rose all night, and by the morning the lower fields were under water."
+    page = (f"<body><div{top}><a href=a>Home</a> <a href=b>News</a> <a href=c>Sport</a></div><div{middle}><h1>High water</h1>"
+            f"<p>{sentence}</p><p>{sentence} {sentence}</p></div><div{bottom}>Copyright 2020, all rights reserved.</div>")
+    assert main_text.extract([page], main_text.fitted_trees()) == [
+        f"High water\n\n{sentence}\n\n{sentence} {sentence}"]
+
+
+def test_main_text_in_a_column_named_like_the_result(spark):
+    page = '<article class="post-content"><p>First of all, a sentence that says something.</p></article>'
+    found = main_text.main_text(spark.createDataFrame([(1, page), (1, page)], "page_id long, text string"), "text").collect()
+    assert [(r.page_id, r.text) for r in found] == [(1, "First of all, a sentence that says something.")] * 2
+
+
 def test_main_text_keeps_formulas():
     """As shown: without the source that a formula may carry along."""
     page = ('<article class="post-content"><p>It is known, of course, that <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m'
@@ -346,7 +372,7 @@ def test_main_text_on_unseen_layouts():
     draw, right, wrong = random.Random(99), 0, 0
     for _ in range(60):
         page = main_text.PageReader(main_text.compose_page(draw))
-        kept = main_text.decode(page.nodes, main_text.fitted_trees().chances(main_text.describe(page.nodes)))
+        kept = main_text.decode(page.nodes, main_text.fitted_trees().chances(page.nodes))
         for node, _ in page.blocks:
             right, wrong = right + ((node in kept) == node.marked), wrong + ((node in kept) != node.marked)
     assert wrong <= 0.02 * right
