@@ -171,11 +171,28 @@ def decode_ids(docs: DataFrame, model: SubwordModel, ids_col: str = "ids", text_
     return docs.withColumn(text_col, decode(F.col(ids_col)))
 
 
+def round_trip(docs: DataFrame, model: SubwordModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with the piece ids of each text in ``ids`` and, in ``restored``, whether
+    decoding them gives the text again (both replaced, if there).  One Python worker
+    does both, a few texts at a time.  Null counts as an empty text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def code(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for column in texts:
+            for start in range(0, len(column), _TEXTS_TOGETHER):
+                part = column[start:start + _TEXTS_TOGETHER].tolist()
+                ids = list(shared.value.encode_arrays(part))
+                restored = [shared.value.decode(own.tolist()) == (text or "") for own, text in zip(ids, part, strict=True)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
+
+    coded = docs.withColumn("_coded", code(F.col(text_col)))
+    return coded.withColumns({"ids": F.col("_coded.ids"), "restored": F.col("_coded.restored")}).drop("_coded")
+
+
 def run_subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode ``documents`` with the model in the folder TOKENIZER_DIR, decode the
     ids again and say whether that restores the text."""
     model = SubwordModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    decoded = decode_ids(encoded, model, text_col="decoded")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    coded = round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")

@@ -389,6 +389,9 @@ def test_subwords_match_the_library(docs, nothing):
     back = subwords.decode_ids(subwords.encode_texts(docs, model), model, text_col="back")
     assert back.where(F.col("back") != F.coalesce("text", F.lit(""))).count() == 0
     assert subwords.encode_texts(nothing, model).count() == 0
+    checked = subwords.round_trip(docs, model).select("text", "ids", "restored").collect()
+    assert all(row.restored for row in checked)
+    assert [row.ids for row in checked] == library.encode([row.text or "" for row in checked])
 
 
 def test_words_are_split_at_ascii_space_only():
