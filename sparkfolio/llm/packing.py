@@ -32,6 +32,8 @@ from sparkfolio.sources.tables import read_table
 
 #: Characters of text that a task tokenises at a time.
 _CHUNK_CHARS = 750_000
+#: Words encoded at a time; what the tokenizer returns for a word takes about a kilobyte.
+_WORDS_AT_ONCE = 4000
 _MARK_AFTER_LETTER = re.compile(rb"(?<=[a-z])([.,;:!?])")
 _SAMPLE = "It ends; here, or Here: what? NO! A.B"
 
@@ -56,7 +58,9 @@ class WordTokenizer:
             self._plain = self._tokenizer
 
     def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[list[int]]:
-        return [found.ids for found in (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+        encode = (tokenizer or self._tokenizer).encode_batch_fast
+        return [found.ids for start in range(0, len(texts), _WORDS_AT_ONCE)
+                for found in encode(texts[start:start + _WORDS_AT_ONCE], add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null."""
@@ -148,6 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(file.read()))
 
     def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and threads take memory
         tokenizer, numbers, block = shared.value, Counter(), TaskContext.get().partitionId()
         for frame in frames:
             chunk = frame["text"].str.len().fillna(0).cumsum() // _CHUNK_CHARS
