@@ -22,7 +22,7 @@ documents share does not gather in one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -61,7 +61,7 @@ def sketch_anchors(texts: DataFrame, window: int, width: int, depth: int) -> np.
     cell: whether it counted more than one.  Cells stop counting at two."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(depth * width, np.uint8)
-        for frame in frames:
+        for frame in _few(frames):
             found = [np.empty(0, np.uint64)]
             for text in frame["text"]:
                 runs, chosen = window_anchors(hash_words(split_words(text)), window)
@@ -71,10 +71,11 @@ def sketch_anchors(texts: DataFrame, window: int, width: int, depth: int) -> np.
                 first = np.flatnonzero(np.diff(cells, prepend=-1))
                 seen = np.diff(first, append=len(cells))
                 counts[cells[first]] = np.minimum(counts[cells[first]] + seen, 2)
-        parts = {start // _MERGED_CELLS: counts[start:start + _MERGED_CELLS] for start in range(0, len(counts), _MERGED_CELLS)}
-        rows = [(number, np.packbits(part > 0).tobytes(), np.packbits(part > 1).tobytes())
-                for number, part in parts.items() if part.any()]
-        yield pd.DataFrame(rows, columns=["part", "once", "twice"])
+        for start in range(0, len(counts), _MERGED_CELLS):
+            part = counts[start:start + _MERGED_CELLS]
+            if part.any():
+                yield pd.DataFrame([(start // _MERGED_CELLS, np.packbits(part > 0).tobytes(), np.packbits(part > 1).tobytes())],
+                                   columns=["part", "once", "twice"])
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -120,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def find_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         padding = np.zeros(reach, np.uint64)
-        for frame in frames:
+        for frame in _few(frames):
             parts = []
             for text in frame["text"]:
                 hashes = hash_words(split_words(text))
@@ -145,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
               .agg(F.collect_set("first.start").alias("starts")))
 
     def edge_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _few(frames):
             parts = []
             for text, starts in zip(frame["text"], frame["starts"], strict=True):
                 hashes = hash_words(split_words(text))
@@ -164,9 +165,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
              .agg(F.collect_set(F.struct("start", "stop")).alias("_spans")))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_spans(*row) for row in zip(texts, starts, stops, strict=True)],
-                            columns=["text", "n_words", "n_removed"])
+    def cut(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for frame in _few(pd.concat(column, axis=1) for column in columns):
+            yield pd.DataFrame([cut_spans(*row) for row in frame.itertuples(index=False)],
+                               columns=["text", "n_words", "n_removed"])
 
     joined = docs.join(spans, F.col(id_col).cast("long") == F.col("_span_id"), "left")
     joined = joined.withColumn("_cut", cut(F.col(text_col), F.col("_spans.start"), F.col("_spans.stop")))
@@ -174,6 +176,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                "n_removed": F.col("_cut.n_removed")}).drop("_span_id", "_spans", "_cut")
 
 
+def _few(frames: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what a task finds in one stays small."""
+    for frame in frames:
+        for start in range(0, len(frame), rows):
+            yield frame.iloc[start:start + rows]
+
+
 def _distinct_ordered(values: np.ndarray) -> np.ndarray:
     """The distinct values of an ordered array."""
     return values[np.diff(values, prepend=-1) != 0]
