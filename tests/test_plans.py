@@ -16,7 +16,7 @@ PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"
 
 def _jobs(*modules):
     return [pytest.param(getattr(m, n), id=n[4:]) for m in modules
-            for n in sorted(dir(m)) if n.startswith("run_") and n not in _SIDE_EFFECT_JOBS]
+            for n in sorted(dir(m)) if n.startswith("run_") and n not in _SIDE_EFFECT_JOBS | {"run_id"}]
 
 
 # Jobs that write or publish before returning; their plans are covered by
