@@ -147,3 +147,11 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert sorted(tuple(r) for r in done.collect()) == sorted(tuple(r) for r in df.collect())
     plan = done._jdf.queryExecution().optimizedPlan().toString()
     assert "Range" not in plan
+
+
+def test_copies_shuffle_ids_and_digests_only(spark):
+    rows = [(1, "x", None, 0.0), (2, None, "x", 0.0), (3, "x", None, -0.0), (4, "", None, 0.0), (5, None, None, 0.0)]
+    found = copies(spark.createDataFrame(rows, "id long, one string, other string, size double"))
+    assert [tuple(row) for row in found.collect()] == [(3, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "other" in line]
