@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkfolio.session import run_id
+from sparkfolio.session import run_id, unsorted_writes
 
 
 def _quote(name: str) -> str:
@@ -34,7 +34,8 @@ def replace_table(df: DataFrame, name: str, path: str,
     read later."""
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v={run_id()}"
-    df.write.partitionBy(*partition_by).parquet(version)
+    with unsorted_writes(spark):
+        df.write.partitionBy(*partition_by).parquet(version)
     fields = [f for f in df.schema if f.name not in partition_by]
     fields += [df.schema[column] for column in partition_by]
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
