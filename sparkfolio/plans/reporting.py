@@ -18,7 +18,7 @@ from sparkfolio.functions.dates import date_from_parts
 from sparkfolio.functions.numeric import percent_half_up
 from sparkfolio.operators.ranking import dense_rank_of
 from sparkfolio.plans.ingest import committed_months, month_fingerprints
-from sparkfolio.session import run_id, source_tag, work_dir
+from sparkfolio.session import run_id, source_tag, unsorted_writes, work_dir
 from sparkfolio.sources import schemas
 from sparkfolio.sources.catalog import create_namespace, drop_entry, point_partitions, publish_view, replace_table
 from sparkfolio.sources.tables import read_table
@@ -213,7 +213,8 @@ def _store_months(source: DataFrame, months: list[tuple[int, int]], location: st
 
     def store(rows: DataFrame, table: str) -> DataFrame:
         folder = f"{location}/{table}/v={version}"
-        rows.write.partitionBy("year", "month").parquet(folder)
+        with unsorted_writes(spark):
+            rows.write.partitionBy("year", "month").parquet(folder)
         return spark.read.schema(rows.schema).parquet(folder)
 
     flights = store(reporting_flights(source.where(chosen)), "reporting_flights")

@@ -42,3 +42,10 @@ def open_files(spark, monkeypatch):
 def test_flight_table(spark, scratch, flight, open_files):
     assert ingest.load_flight_table(flight, "unsorted_flight", scratch).count() == 9
     assert open_files and min(open_files) > 0 and spark.conf.get(KEY) == "0"
+
+
+def test_reporting_build(spark, scratch, flight, open_files):
+    airports = spark.createDataFrame([], struct(AIRPORT_LIST))
+    found = reporting.build_reporting(flight, airports, "unsorted_build", scratch)
+    assert {row.object: row.rows for row in found.collect()}["reporting_flights"] == 9
+    assert open_files and max(open_files) > 0 and open_files[0] > 0
