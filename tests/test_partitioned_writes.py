@@ -49,3 +49,12 @@ def test_reporting_build(spark, scratch, flight, open_files):
     found = reporting.build_reporting(flight, airports, "unsorted_build", scratch)
     assert {row.object: row.rows for row in found.collect()}["reporting_flights"] == 9
     assert open_files and max(open_files) > 0 and open_files[0] > 0
+
+
+def test_reporting_refresh(spark, scratch, flight, open_files):
+    airports = spark.createDataFrame([], struct(AIRPORT_LIST))
+    reporting.build_reporting(flight.where("month < 3"), airports, "unsorted_refresh", scratch)
+    open_files.clear()
+    found = reporting.refresh_reporting(flight, airports, "unsorted_refresh", scratch)
+    assert {row.month: row.state for row in found.collect()} == {1: "unchanged", 2: "unchanged", 3: "new"}
+    assert open_files and open_files[0] > 0
