@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.functions.dates import month_series
 from sparkfolio.plans.flights import airport_dimension
-from sparkfolio.session import source_tag, work_dir
+from sparkfolio.session import source_tag, unsorted_writes, work_dir
 from sparkfolio.sources import schemas
 from sparkfolio.sources.catalog import append_load, replace_table
 from sparkfolio.sources.files import read_json_records, read_landed_csv
@@ -154,9 +154,10 @@ def monthly_flight_backfill(flight: DataFrame, target: str, log_path: str, start
                         done[year, month][0], prints.get((year, month), nothing)[0])
     new = [month for month in months if month not in done]
     if new:
-        (rows.where(_ym().isin([year * 100 + month for year, month in new]))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year", "month").parquet(target))
+        with unsorted_writes(spark):
+            (rows.where(_ym().isin([year * 100 + month for year, month in new]))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("year", "month").parquet(target))
     again = [month for month in months if month in done and month in set(reload)]
     for year, month in again:
         (rows.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")

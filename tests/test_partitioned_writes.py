@@ -58,3 +58,9 @@ def test_reporting_refresh(spark, scratch, flight, open_files):
     found = reporting.refresh_reporting(flight, airports, "unsorted_refresh", scratch)
     assert {row.month: row.state for row in found.collect()} == {1: "unchanged", 2: "unchanged", 3: "new"}
     assert open_files and open_files[0] > 0
+
+
+def test_backfill(scratch, flight, open_files):
+    found = ingest.monthly_flight_backfill(flight, f"{scratch}/flight", f"{scratch}/log", "2019-01", "2019-04")
+    assert {row.month: row.rows_loaded for row in found.collect()} == {1: 3, 2: 3, 3: 3}
+    assert open_files and min(open_files) > 0
