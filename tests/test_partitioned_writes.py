@@ -64,3 +64,12 @@ def test_backfill(scratch, flight, open_files):
     found = ingest.monthly_flight_backfill(flight, f"{scratch}/flight", f"{scratch}/log", "2019-01", "2019-04")
     assert {row.month: row.rows_loaded for row in found.collect()} == {1: 3, 2: 3, 3: 3}
     assert open_files and min(open_files) > 0
+
+
+def test_stream(spark, scratch, flight, monkeypatch):
+    seen, run = [], stream_flights._run_to_end
+    monkeypatch.setattr(stream_flights, "_run_to_end", lambda query: (seen.append(int(spark.conf.get(KEY))), run(query)))
+    flight.write.parquet(f"{scratch}/in/flight.parquet")
+    found = stream_flights.stream_flight_load(spark, f"{scratch}/in", f"{scratch}/out")
+    assert {row.month: row.rows_loaded for row in found.collect()} == {1: 3, 2: 3, 3: 3}
+    assert min(seen) > 0
