@@ -22,6 +22,8 @@ from sparkfolio.session import materialize
 STRENGTHS = (1.0, 10.0, 100.0, 1000.0)
 # Parts that the rows are dealt into; one of them is left out to choose the strength.
 PARTS = 4
+# Most combinations of categories that one task reads in each pass of the fit.
+CELLS_PER_TASK = 100_000
 
 
 def outcome_probability(known: DataFrame, asked: DataFrame, categories: dict[str, Column], outcome: Column,
@@ -40,7 +42,7 @@ def outcome_probability(known: DataFrame, asked: DataFrame, categories: dict[str
     part = F.pmod(F.xxhash64(key), F.lit(PARTS)).alias("_part")
     cells = materialize(known.select(*texts, outcome.cast("double").alias("_outcome"), part)
                         .groupBy(*categories, "_outcome", "_part").agg(F.count(F.lit(1)).cast("double").alias("_rows")))
-    rows, yes = cells.agg(F.sum("_rows"), F.sum(F.col("_rows") * F.col("_outcome"))).first()
+    rows, yes, size = cells.agg(F.sum("_rows"), F.sum(F.col("_rows") * F.col("_outcome")), F.count(F.lit(1))).first()
     asked = asked.select(key, *texts)
     if not rows or yes in (0, rows):
         return asked.select(key, F.lit(yes / rows if rows else 0.5).alias(name))
@@ -54,7 +56,7 @@ def outcome_probability(known: DataFrame, asked: DataFrame, categories: dict[str
     numbered = indexer.transform(cells)
     encoder = OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False).fit(numbered)
     encode = PipelineModel([indexer, encoder, VectorAssembler(inputCols=flags, outputCol="_features")])
-    encoded = encode.transform(cells).select("_features", "_outcome", "_part", "_rows").cache()
+    encoded = encode.transform(cells.repartition(size // CELLS_PER_TASK + 1)).select("_features", "_outcome", "_part", "_rows").cache()
 
     def fit(sample: DataFrame, size: float, strength: float):
         return LogisticRegression(featuresCol="_features", labelCol="_outcome", weightCol="_rows", probabilityCol="_p",

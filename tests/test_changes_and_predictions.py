@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sparkfolio.operators import category_model
 from sparkfolio.operators.category_model import outcome_probability
 from sparkfolio.plans import flights, loans, offers
 
@@ -74,3 +75,13 @@ def test_unpaid_loans_are_told_from_the_account(spark):
     found = {row.loan_id: row.unpaid_probability for row in loans.predict_unpaid_loans(loan, account).collect()}
     assert len(found) == 201 and 0 < found[600] < 1
     assert all((p > 0.8) == (i % 2 == 1) for i, p in found.items() if i < 600)
+
+
+def test_many_combinations_are_fitted_by_many_tasks(spark, monkeypatch):
+    parts, fit = [], category_model.LogisticRegression.fit
+    monkeypatch.setattr(category_model, "CELLS_PER_TASK", 2)
+    monkeypatch.setattr(category_model.LogisticRegression, "fit",
+                        lambda self, rows: (parts.append(rows.rdd.getNumPartitions()), fit(self, rows))[1])
+    known = spark.range(200).selectExpr("id", "cast(id % 20 as string) AS kind", "cast(id % 3 = 0 as int) AS y").coalesce(1)
+    found = outcome_probability(known, known, {"kind": F.col("kind")}, F.col("y"), "id", "p", strengths=[1.0])
+    assert found.where("p BETWEEN 0 AND 1").count() == 200 and min(parts) >= 20
