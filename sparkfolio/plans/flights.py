@@ -423,15 +423,21 @@ def weather_repeats(weather: DataFrame) -> DataFrame:
                             ["station", "date"], ignore=["id"])
 
 
+AIRCRAFT_DAY = ("tail_num", "year", "month", "day_of_month")
+
+
 def aircraft_day() -> WindowSpec:
     """An aircraft's flights of one day in the order planned."""
-    return Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy("crs_dep_time", "id")
+    return Window.partitionBy(*AIRCRAFT_DAY).orderBy("crs_dep_time", "id")
 
 
 def aircraft_flights(flights: DataFrame) -> DataFrame:
     """The flights whose aircraft and scheduled departure are known.  Those delivered
-    repeatedly, under new ids, count once under the least."""
-    known = flights.where("tail_num IS NOT NULL AND crs_dep_time IS NOT NULL")
+    repeatedly, under new ids, count once under the least.
+
+    Flights are dealt out by aircraft and day before they are compared, so each task
+    holds those of some days only, and the windows over these need no further shuffle."""
+    known = flights.where("tail_num IS NOT NULL AND crs_dep_time IS NOT NULL").repartition(*AIRCRAFT_DAY)
     return known.groupBy(*[name for name in known.columns if name != "id"]).agg(F.min("id").alias("id"))
 
 
@@ -446,7 +452,7 @@ def knock_on_delay_chains(flights: DataFrame, threshold: float = 15) -> DataFram
     def late(delay: str):
         return F.coalesce(F.nanvl(delay, F.lit(0.0)), F.lit(0.0)) > threshold
 
-    keys = ["tail_num", "year", "month", "day_of_month"]
+    keys = AIRCRAFT_DAY
     before = F.lag(F.struct("dest_airport_id", late("arr_delay_new").alias("late"))).over(aircraft_day())
     held_up = F.col("before.late") & late("dep_delay_new") & (F.col("before.dest_airport_id") == F.col("origin_airport_id"))
     chain = F.sum(F.when(held_up, 0).otherwise(1)).over(aircraft_day())

@@ -85,3 +85,10 @@ def test_many_combinations_are_fitted_by_many_tasks(spark, monkeypatch):
     known = spark.range(200).selectExpr("id", "cast(id % 20 as string) AS kind", "cast(id % 3 = 0 as int) AS y").coalesce(1)
     found = outcome_probability(known, known, {"kind": F.col("kind")}, F.col("y"), "id", "p", strengths=[1.0])
     assert found.where("p BETWEEN 0 AND 1").count() == 200 and min(parts) >= 20
+
+
+def test_chains_shuffle_the_flights_once(spark):
+    fields = ("id long, tail_num string, year long, month long, day_of_month long, crs_dep_time long, "
+              "origin_airport_id long, dest_airport_id long, arr_delay_new double, dep_delay_new double")
+    found = flights.knock_on_delay_chains(flights.aircraft_flights(spark.createDataFrame([], fields)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
