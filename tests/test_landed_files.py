@@ -117,3 +117,18 @@ def test_backfill_names_changed_months_and_reloads_them_on_request(spark, scratc
     assert run(late) == ({1: 2, 2: 1, 3: 0}, ["2019-01", "2019-02"])
     assert run(late, reload=[(2019, 1), (2019, 2)])[0] == {1: 0, 2: 2, 3: 0}
     assert run(late) == ({1: 0, 2: 2, 3: 0}, [])
+
+
+def test_large_files_are_shared_by_tasks(spark, scratch):
+    lines = "".join(f'{number},"a ""b"", c"\r\n' for number in range(200))
+    save(scratch, "lines/one.csv", "id,name\r\n" + lines)
+    save(scratch, "fields/one.csv", "id,name\r\n" + lines + '200,"two\nlines"\r\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        for folder, texts in (("lines", ['a "b", c'] * 200), ("fields", ['a "b", c'] * 200 + ["two\nlines"])):
+            rows = files.read_landed_csv(spark, f"{scratch}/{folder}", "id BIGINT, name STRING")
+            assert (rows.rdd.getNumPartitions() > 1) == (folder == "lines")
+            assert sorted(map(tuple, rows.collect())) == list(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
