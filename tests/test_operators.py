@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -149,6 +150,23 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     assert "Range" not in plan
 
 
+def test_materialize_leaves_no_shuffled_rows_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        blocks = disk.getAllBlocks()
+        return {name for name in (blocks.apply(at).name() for at in range(blocks.size())) if name.startswith("shuffle_")}
+
+    before = shuffles()
+    done = materialize(spark.range(100).repartition(3, "id"))
+    for _ in range(50):
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before
+    assert done.groupBy("id").count().count() == 100
+
+
 def test_copies_shuffle_ids_and_digests_only(spark):
     rows = [(1, "x", None, 0.0), (2, None, "x", 0.0), (3, "x", None, -0.0), (4, "", None, 0.0), (5, None, None, 0.0)]
     found = copies(spark.createDataFrame(rows, "id long, one string, other string, size double"))
