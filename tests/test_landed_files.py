@@ -132,3 +132,18 @@ def test_large_files_are_shared_by_tasks(spark, scratch):
             assert sorted(map(tuple, rows.collect())) == list(enumerate(texts))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_headers_are_found_without_sorting_lines(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "x"), (2, "y")], "id long, one string").coalesce(1).write.csv(f"{scratch}/headers", header=True)
+    plans, frame = [], type(spark.range(1))
+    collect = frame.collect
+
+    def keep_plan(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(frame, "collect", keep_plan)
+    found = files._header_lines(spark, f"{scratch}/headers")
+    assert [(header, len(paths)) for header, paths in found.items()] == [("id,one", 1)]
+    assert plans and not [plan for plan in plans if "SortAggregate" in plan]
