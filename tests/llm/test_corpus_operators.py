@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkfolio.llm import (backoff, main_text, near_duplicates, nearest, packing, quality,
                             repeated_passages, repetition, subwords, warc)
 from sparkfolio.llm.text import hash_words, split_words
+from sparkfolio.session import ensure_checkpoint_dir
 
 SCHEMA = "doc_id long, text string, id string, n long, root long"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -259,6 +261,28 @@ def test_backoff_matches_a_plain_recursion(spark, monkeypatch, order):
     assert found == pytest.approx({i: sum(math.log10(chance(run)) for run in own) for i, own in enumerate(runs)})
 
 
+def test_backoff_stores_less_than_the_texts_take_several_times(spark, monkeypatch):
+    """The runs of a text are far more than its words, so as plain rows they fill the disks."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, [1 / (rank + 1) for rank in range(3000)], k=500)) for _ in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ensure_checkpoint_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(path.stat().st_size for path in folder.rglob("*") if path.is_file())
+
+    before = stored()
+    whole = {r.doc_id: r.score for r in backoff.backoff_scores(frame, F.col("doc_id") >= 150).collect()}
+    assert 0 < stored() - before < 4 * sum(map(len, texts))
+    # Runs that begin alike may be in several parts of the table.
+    monkeypatch.setattr(backoff, "_BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(backoff, "_SPLIT", 20)
+    split = {r.doc_id: r.score for r in backoff.backoff_scores(frame, F.col("doc_id") >= 150).collect()}
+    assert split == pytest.approx(whole)
+
+
 def test_quality_learns_held_out_labels(spark, nothing):
     draw = random.Random(2)
     rows, labels = [], []
