@@ -12,11 +12,14 @@ the runs with the same words before the last.  The part adds up the counts of al
 blocks and answers in the order of the question, so no task needs the whole model.
 Words travel as numbers, the frequent ones small, in compressed columns: as plain
 rows the runs would take many times the space of the texts.
+
+A task holds a whole block, so places and codes take 4 bytes each, and what is sent
+to a part is put together only when its turn comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +39,8 @@ _DISCOUNTED = 5
 _BLOCK_BYTES = 16_000_000
 #: The runs that begin with the same words are dealt to several parts once there are more than this.
 _SPLIT = 1_000_000
+#: So many runs of a block are dealt out at a time.
+_STRETCH = 250_000
 
 _ASKED = "part int, block long, n int, data binary"
 _ANSWERED = "level int, part int, block long, n int, data binary, lacking int, sums binary, times array<long>"
@@ -51,7 +56,8 @@ class _Level(NamedTuple):
     sums: np.ndarray
 
     def kept(self, counts: np.ndarray) -> np.ndarray:
-        return counts - self.taken[np.minimum(counts, _DISCOUNTED + 1)]
+        taken = self.taken[np.minimum(counts, _DISCOUNTED + 1)]
+        return np.subtract(counts, taken, out=taken)
 
 
 class _Runs(NamedTuple):
@@ -59,6 +65,7 @@ class _Runs(NamedTuple):
 
     #: The run that ends at each place.
     codes: np.ndarray
+    #: Empty for the longest runs of the model, as no others begin with them.
     hashes: np.ndarray
     #: How often training has each run, its chance, and what its kept count was divided by for that.
     counts: np.ndarray
@@ -82,6 +89,7 @@ def discounts(times: dict[int, int]) -> list[float]:
 def _pack(*columns: np.ndarray) -> bytes:
     """Columns of 8-byte values, compressed with the first bytes of all values of a column
     together, then the second ones, and so on, as far as any value needs them."""
+    columns = [column if column.itemsize == 8 else column.astype(np.int64) for column in columns]
     widths = [(int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for column in columns]
     planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
               for column, width in zip(columns, widths, strict=True)]
@@ -105,34 +113,53 @@ def _unpack(packed: pd.Series, sizes: pd.Series, columns: int) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, in order of the keys, and the number of the key at each place."""
-    bits = len(keys).bit_length()
+    size = len(keys)
+    bits = size.bit_length()
     if int(keys.max(initial=0)) >> (63 - bits):
         ranks = np.argsort(keys)
-        ordered = keys[ranks]
+        keys = keys[ranks]
+        ranks = ranks.astype(_places(size))
     else:
         # Sorting keys and places as one number takes a fifth of the time.
-        ordered = keys.astype(np.int64)
-        ordered <<= bits
-        ordered |= np.arange(len(keys))
-        ordered.sort()
-        ranks = ordered & ((1 << bits) - 1)
-        ordered >>= bits
-    fresh = np.append(np.ones(min(len(keys), 1), bool), ordered[1:] != ordered[:-1])
-    codes = np.empty(len(keys), np.int64)
-    codes[ranks] = np.cumsum(fresh) - 1
+        keys = keys.astype(np.int64)
+        keys <<= bits
+        keys |= np.arange(size, dtype=_places(size))
+        keys.sort()
+        ranks = np.bitwise_and(keys, (1 << bits) - 1, out=np.empty(size, _places(size)), casting="same_kind")
+        keys >>= bits
+    fresh = np.ones(size, bool)
+    np.not_equal(keys[1:], keys[:-1], out=fresh[1:])
+    del keys
+    numbers = np.cumsum(fresh, dtype=_places(size))
+    numbers -= 1
+    codes = np.empty_like(numbers)
+    codes[ranks] = numbers
     return ranks[fresh], codes
 
 
+def _places(size: int) -> type[np.signedinteger]:
+    """The type for places among so many."""
+    return np.int32 if size < 2**31 else np.int64
+
+
+def _pairs(codes: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """A key for each pair of codes, where the others are below ``count``."""
+    keys = codes.astype(np.int64)
+    keys *= count
+    keys += others
+    return keys
+
+
 def _by_part(parts: np.ndarray, count: int) -> np.ndarray:
     """The order that sorts by part and leaves the order within a part."""
     return np.argsort(parts.astype(np.min_scalar_type(count)), kind="stable")
 
 
-def _questions(block: int, parts: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
-    """A row for each part that is asked; ``parts`` is in order."""
+def _questions(block: int, parts: np.ndarray, columns: Callable[[slice], list[np.ndarray]]) -> pd.DataFrame:
+    """A row for each part that is asked; ``parts`` is in order and ``columns`` gives a stretch of them."""
     asked, first, sizes = np.unique(parts, return_index=True, return_counts=True)
     return pd.DataFrame({"part": asked, "block": block, "n": sizes,
-                         "data": [_pack(*(column[start:start + size] for column in columns))
+                         "data": [_pack(*columns(slice(start, start + size)))
                                   for start, size in zip(first, sizes, strict=True)]})
 
 
@@ -166,8 +193,10 @@ def _read(frame: pd.DataFrame, order: int) -> tuple[pd.DataFrame, np.ndarray, np
     text after its starts, and the places of the tokens."""
     frame = frame.sort_values("place")
     sizes = frame["n"].to_numpy()
-    places = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(frame) + 1) * (order - 1), sizes)
-    words = np.full(len(places) + len(frame) * (order - 1), START, np.int64)
+    total = sizes.sum() + len(frame) * (order - 1)
+    places = np.repeat(np.arange(1, len(frame) + 1, dtype=_places(total)) * (order - 1), sizes)
+    places += np.arange(len(places), dtype=places.dtype)
+    words = np.full(total, START, places.dtype)
     words[places] = _unpack(frame["data"].iloc[:1], pd.Series([len(places)]), 1)[0] + 1
     return frame, words, places
 
@@ -189,48 +218,56 @@ class _Model(NamedTuple):
         single = answers[answers["level"] == 1]
         numbers, counts = np.append([[START], [self.learned_texts]], _unpack(single["data"], single["n"], 2), axis=1)
         ranks = np.argsort(numbers)
-        place = np.empty_like(ranks)
+        place = np.empty(len(ranks), words.dtype)
         place[ranks] = np.arange(len(ranks))
         words, numbers, counts = place[words], numbers[ranks], counts[ranks]
         single = longest = _Runs(words, _longer(np.uint64(0), numbers), counts, self.levels[0].kept(counts) / self.scale,
                                  np.full(len(numbers), self.scale))
         for length, level in enumerate(self.levels[1:], 2):
-            longest = self._longer_runs(words, numbers, longest, level, answers[answers["level"] == length])
+            longest = self._longer_runs(words, numbers, longest, level, answers[answers["level"] == length], length < self.order)
         return words, numbers, single, longest
 
     def holders(self, words: np.ndarray, numbers: np.ndarray, runs: _Runs) -> tuple[np.ndarray, ...]:
         """Of the distinct runs with one more word: a place of each, the run at each place, the run
         before the last word, the ones that end in a token, by part, and their parts."""
-        before = np.roll(runs.codes, 1)
-        at, codes = _distinct(before * len(numbers) + words)
-        before = before[at]
-        share = numbers[words[at]] % (runs.counts[before] // self.split + 1)
-        holders = (scramble(runs.hashes[before] + share.astype(np.uint64)) % np.uint64(self.parts)).astype(np.int64)
-        asked = np.flatnonzero(words[at] != START)
+        at, codes = _distinct(_pairs(np.roll(runs.codes, 1), words, len(numbers)))
+        before = runs.codes[at - 1]
+        holders = np.empty(len(at), np.min_scalar_type(self.parts))
+        for start in range(0, len(at), _STRETCH):
+            own = slice(start, start + _STRETCH)
+            share = numbers[words[at[own]]] % (runs.counts[before[own]] // self.split + 1)
+            holders[own] = scramble(runs.hashes[before[own]] + share.astype(np.uint64)) % np.uint64(self.parts)
+        asked = np.flatnonzero(words[at] != START).astype(at.dtype)
         asked = asked[_by_part(holders[asked], self.parts)]
         return at, codes, before, asked, holders[asked]
 
     def _longer_runs(self, words: np.ndarray, numbers: np.ndarray, shorter: _Runs, level: _Level,
-                     answers: pd.DataFrame) -> _Runs:
+                     answers: pd.DataFrame, hashed: bool) -> _Runs:
         at, codes, before, asked, _ = self.holders(words, numbers, shorter)
         counts = np.full(len(at), self.learned_texts)
         counts[asked] = _unpack(answers["data"], answers["n"], 1)[0]
         wholes = shorter.counts[before] + 0.5
-        chances = level.kept(counts) / wholes
-        hashes = shorter.hashes[before]
+        chances = level.kept(counts)
+        chances /= wholes
         lacking = asked[counts[asked] == 0]
+        del asked
         *times, seen = _unpack(answers["sums"], answers["lacking"], _DISCOUNTED + 1)
-        sums = np.stack([*times, seen.view(np.float64)])
+        seen = seen.view(np.float64)
+        taken = np.zeros(len(lacking))
+        for share, column in zip(level.taken[1:-1], times, strict=True):
+            taken += share * column
         if len(level.split):
-            found = np.minimum(np.searchsorted(level.split, hashes[lacking]), len(level.split) - 1)
-            split = level.split[found] == hashes[lacking]
-            sums[:, split] = level.sums[:, found[split]]
+            hashes = shorter.hashes[before[lacking]]
+            found = np.minimum(np.searchsorted(level.split, hashes), len(level.split) - 1)
+            split = level.split[found] == hashes
+            taken[split] = (level.taken[1:-1] @ level.sums[:-1])[found[split]]
+            seen[split] = level.sums[-1, found[split]]
         # What is taken off the counts after some words is shared by the words not seen
         # there, and half a count more, as all the counts may keep their full share.
         lower = shorter.codes[at[lacking]]
-        left = (0.5 + level.taken[1:-1] @ sums[:-1]) / wholes[lacking]
-        chances[lacking] = shorter.chances[lower] * left / (1 - sums[-1] / shorter.wholes[lower])
-        return _Runs(codes, _longer(hashes, numbers[words[at]]), counts, chances, wholes)
+        chances[lacking] = shorter.chances[lower] * ((0.5 + taken) / wholes[lacking]) / (1 - seen / shorter.wholes[lower])
+        hashes = _longer(shorter.hashes[before], numbers[words[at]]) if hashed else shorter.hashes[:0]
+        return _Runs(codes, hashes, counts, chances, wholes)
 
 
 def backoff_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -262,7 +299,7 @@ def backoff_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", te
         hashes = np.concatenate(hashes)
         at, codes = _distinct(hashes)
         order = _by_part(hashes[at] % np.uint64(parts), parts)
-        place = np.empty_like(order)
+        place = np.empty(len(order), codes.dtype)
         place[order] = np.arange(len(order))
         codes, hashes = place[codes], hashes[at[order]]
         counts = np.bincount(codes[np.repeat(~frame["held_out"].to_numpy(bool), sizes)], minlength=len(hashes))
@@ -273,9 +310,11 @@ def backoff_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", te
 
     def ask_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples():
-                hashes, counts = _unpack(pd.Series([row.words]), pd.Series([row.distinct]), 2)
-                yield _questions(row.block, (hashes.view(np.uint64) % np.uint64(parts)).astype(np.int64), [hashes, counts])
+            yield from map(ask_block, frame["block"], frame["words"], frame["distinct"])
+
+    def ask_block(block: int, words: bytes, distinct: int) -> pd.DataFrame:
+        columns = _unpack(pd.Series([words]), pd.Series([distinct]), 2)
+        return _questions(block, (columns[0].view(np.uint64) % np.uint64(parts)).astype(np.int64), lambda own: list(columns[:, own]))
 
     def number_words(frame: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = _unpack(frame["data"], frame["n"], 2)
@@ -341,30 +380,36 @@ def _count_runs(texts: DataFrame, answers: DataFrame, model: _Model) -> DataFram
         at, codes, before, asked, holders = model.holders(words, numbers, shorter)
         learned = np.repeat(~frame["held_out"].to_numpy(bool), frame["n"])
         counts = np.bincount(codes[places[learned]], minlength=len(at))
-        return _questions(frame["block"].iloc[0], holders, [
-            *(numbers[words[at[asked] - place]] for place in reversed(range(length))), counts[asked],
-            shorter.counts[shorter.codes[at[asked]]], shorter.counts[before[asked]] // model.split])
+
+        def columns(own: slice) -> list[np.ndarray]:
+            runs = asked[own]
+            ends = at[runs]
+            return [*(numbers[words[ends - place]] for place in reversed(range(length))), counts[runs],
+                    shorter.counts[shorter.codes[ends]], shorter.counts[before[runs]] // model.split]
+
+        return _questions(frame["block"].iloc[0], holders, columns)
 
     def count(frame: pd.DataFrame) -> pd.DataFrame:
-        *words, counts, shorter, split = _unpack(frame["data"], frame["n"], length + 3)
-        codes = np.zeros(len(counts), np.int64)
+        *words, counts, shorter, split = columns = _unpack(frame["data"], frame["n"], length + 3)
+        codes = np.zeros(len(counts), np.int32)
         for word in words:
             begins, (at, number) = codes, _distinct(word)
-            at, codes = _distinct(begins * len(at) + number)
+            at, codes = _distinct(_pairs(begins, number, len(at)))
         counts = _sums(codes, counts, len(at))
         begins = begins[at]
         first = np.flatnonzero(np.append(True, begins[1:] != begins[:-1]))
+        shared = np.flatnonzero(split[at[first]])
+        hashes = np.uint64(0)
+        for word in words[:-1]:
+            hashes = _longer(hashes, word[at[first[shared]]])
         seen = np.where(counts > 0, model.levels[-1].kept(shorter[at]), 0.0)
+        del columns, words, word, shorter, split, number, begins, at
         sums = np.stack([*(np.add.reduceat((counts == n).astype(np.int64), first) for n in range(1, _DISCOUNTED + 1)),
                          np.add.reduceat(seen, first).view(np.int64)])
         # Only runs that training lacks need the sums over the others that begin like them.
         found = counts[codes]
         lacking = np.flatnonzero(found == 0)
         own = sums[:, np.searchsorted(first, codes[lacking], side="right") - 1]
-        shared = np.flatnonzero(split[at[first]])
-        hashes = np.uint64(0)
-        for word in words[:-1]:
-            hashes = _longer(hashes, word[at[first[shared]]])
         return _answers(length, frame, [found], counts, lacking, own,
                         [hashes.view(np.int64), *sums[:, shared]])
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -283,6 +285,29 @@ def test_backoff_stores_less_than_the_texts_take_several_times(spark, monkeypatc
     assert split == pytest.approx(whole)
 
 
+def test_backoff_task_takes_few_bytes_a_token():
+    """A task holds all texts of a block at once, and an executor several such tasks."""
+    size, known = 1_000_000, 20_000
+    codes = np.random.default_rng(6).zipf(1.2, size) % known
+    after = len(np.unique(np.append(-1, codes[:-1]) * known + codes))
+    numbers, once = np.arange(1, known + 1), np.ones(after, np.int64)
+    nothing = np.empty((6, 0), np.int64)
+    answers = pd.DataFrame({"level": [1, 2], "part": 0, "n": [known, after], "lacking": 0, "sums": [b"", backoff._pack(*nothing)],
+                            "data": [backoff._pack(numbers, numbers), backoff._pack(once)]})
+    level = backoff._Level(np.zeros(7), np.empty(0, np.uint64), nothing)
+    model = backoff._Model(2, 1, 1, 1.0, 1_000_000, [level, level])
+    texts = pd.DataFrame({"place": [0], "n": [size], "data": [backoff._pack(codes)]})
+    tracemalloc.start()
+    try:
+        _, words, places = backoff._read(texts, 2)
+        *_, longest = model.runs(words, answers)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(longest.codes) == size + 1 and (longest.counts == 1).all()
+    assert peak < 45 * size
+
+
 def test_quality_learns_held_out_labels(spark, nothing):
     draw = random.Random(2)
     rows, labels = [], []
